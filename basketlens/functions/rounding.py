@@ -56,9 +56,12 @@ def half_up_mean(total: Column, count: Column, places: int, total_scale: int = 0
     return half_up_ratio(units(total, total_scale), count, places, total_scale)
 
 
-def half_up_percent(part: Column, whole: Column, places: int = 2, part_scale: int = 0) -> Column:
-    """``100 * part / whole`` rounded half away from zero; null when ``whole`` is 0."""
-    return half_up_ratio(units(part, part_scale) * _dec(100), whole, places, part_scale)
+def half_up_percent(part: Column, whole: Column, places: int = 2, scale: int = 0) -> Column:
+    """``100 * part / whole`` rounded half away from zero; null when ``whole`` is 0.
+
+    ``part`` and ``whole`` are exact values with ``scale`` decimal places.
+    """
+    return half_up_ratio(units(part, scale) * _dec(100), units(whole, scale), places, 0)
 
 
 def money(col: Column, scale: int = 2) -> Column:

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.config import REPORT_DATE
-from basketlens.plans import churn, orders
+from basketlens.plans import churn, orders, rfm, summary
 from basketlens.sources.tables import Tables, load_tables
 
 
@@ -59,3 +59,69 @@ def longest_idle_customers(spark: SparkSession, source: str, as_of: date = REPOR
 def churn_summary(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Persons and share per churn status."""
     return churn.churn_summary(tables(spark, source), as_of)
+
+
+# RFM -----------------------------------------------------------------------
+
+def rfm_values(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Per person recency, frequency in purchase days and monetary value."""
+    return rfm.rfm_values(tables(spark, source), as_of)
+
+
+def rfm_scores(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Exact quintile scores and the three-digit code per person."""
+    return rfm.rfm_scores(tables(spark, source), as_of)
+
+
+def top_rfm_customers(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The twenty highest-spending persons with their scores."""
+    return rfm.top_rfm_customers(tables(spark, source), as_of)
+
+
+def rfm_segments(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Each person's RFM segment."""
+    return rfm.rfm_segments(tables(spark, source), as_of)
+
+
+def rfm_segment_summary(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Persons, revenue and shares per segment."""
+    return rfm.rfm_segment_summary(tables(spark, source), as_of)
+
+
+def rfm_score_grid(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Persons and revenue per score triple."""
+    return rfm.rfm_score_grid(tables(spark, source), as_of)
+
+
+# Published summary ---------------------------------------------------------
+
+def rfm_delivery_values(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Per person RFM values and mean delivery delay over fully dated lines."""
+    return summary.rfm_delivery_values(tables(spark, source), as_of)
+
+
+def customer_summary(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Compute and publish the customer summary; returns the published view."""
+    return summary.publish_summary(summary.customer_summary(tables(spark, source), as_of))
+
+
+def priority_actions(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Publish the summary, then rank its groups by revenue from the published view."""
+    customer_summary(spark, source, as_of)
+    return summary.priority_actions(summary.read_summary(spark))
+
+
+def retention_campaign_lists(spark: SparkSession, source: str, as_of: date = REPORT_DATE,
+                             target: str | None = None) -> DataFrame:
+    """Campaign target lists from the published summary; written below ``target`` if given."""
+    customer_summary(spark, source, as_of)
+    lists = summary.retention_campaign_lists(summary.read_summary(spark))
+    if target is not None:
+        summary.write_campaign_lists(lists, target)
+    return lists
+
+
+def promising_followup_list(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Promising persons 30 to 60 days after their first purchase."""
+    wide = summary.customer_summary_wide(tables(spark, source), as_of)
+    return summary.promising_followup_list(wide, as_of)
