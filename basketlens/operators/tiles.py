@@ -100,6 +100,24 @@ def _boundary_keys(base: DataFrame, keys: list[Column], ranks: list[int],
     return [by_place[place[rank]] for rank in ranks if rank in place]
 
 
+def keys_at_ranks(df: DataFrame, measure: str, descending: bool, tie_break: str,
+                  ranks: list[int], partitions: int | None = None) -> tuple[list[Column], list[tuple]]:
+    """Sort keys of the rows at 1-based ``ranks`` in one total ordering.
+
+    Returns the key columns (for comparisons with :func:`row_after`) and one
+    key tuple per rank that exists.
+    """
+    keys = _sort_keys(measure, descending, tie_break)
+    parts = partitions or max(1, shuffle_partitions(df.sparkSession))
+    ensure_checkpoint_dir(df.sparkSession)
+    return keys, _boundary_keys(df, keys, ranks, parts)
+
+
+def row_after(keys: list[Column], cut: tuple) -> Column:
+    """True for rows strictly after the key ``cut`` (from :func:`keys_at_ranks`)."""
+    return _after(keys, cut)
+
+
 def exact_tiles(df: DataFrame, orderings: Mapping[str, tuple[str, bool]], tie_break: str,
                 tiles: int = 5, method: str = "distributed",
                 partitions: int | None = None) -> DataFrame:

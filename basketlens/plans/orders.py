@@ -49,9 +49,16 @@ def delivered_current_orders(t: Tables, status: str = DELIVERED) -> DataFrame:
     return current_orders(t.purchases).where(F.col("order_status") == F.lit(status))
 
 
-def delivered_orders_wide(t: Tables, status: str = DELIVERED) -> DataFrame:
-    """Delivered current orders with a person, keeping the customer record id."""
+def delivered_orders_wide(t: Tables, status: str = DELIVERED,
+                          purchased_before=None) -> DataFrame:
+    """Delivered current orders with a person, keeping the customer record id.
+
+    ``purchased_before`` (a date) keeps only orders placed before that day; the
+    current state of each order is still decided over all its exports.
+    """
     orders = delivered_current_orders(t, status).select("order_id", "customer_id", *ORDER_TIMES)
+    if purchased_before is not None:
+        orders = orders.where(F.col("order_purchase_timestamp") < F.lit(purchased_before))
     return (
         orders.join(persons(t.customers), "customer_id", "inner")
         .withColumn("order_day", F.to_date("order_purchase_timestamp"))
@@ -81,12 +88,13 @@ def order_lines(purchase_items: DataFrame) -> DataFrame:
     )
 
 
-def delivered_order_lines_wide(t: Tables, status: str = DELIVERED) -> DataFrame:
+def delivered_order_lines_wide(t: Tables, status: str = DELIVERED,
+                               purchased_before=None) -> DataFrame:
     """Lines of delivered current orders with a person, with the order's columns."""
     lines = order_lines(t.purchase_items).select(
         "order_id", "order_item_id", "product_id", "order_value"
     )
-    return delivered_orders_wide(t, status).join(lines, "order_id", "inner")
+    return delivered_orders_wide(t, status, purchased_before).join(lines, "order_id", "inner")
 
 
 def delivered_order_lines(t: Tables, status: str = DELIVERED) -> DataFrame:

@@ -55,14 +55,15 @@ def rfm_from_days(daily: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def rfm_values(t: Tables, as_of: date) -> DataFrame:
+def rfm_values(t: Tables, as_of: date, purchased_before: date | None = None) -> DataFrame:
     """Per person: days since the last purchase date, distinct purchase days and spend.
 
-    Over lines of delivered orders.  Spend skips null line values and is null
-    when all are null; a null purchase day adds spend but no frequency.
+    Over lines of delivered orders (placed before ``purchased_before`` if
+    given).  Spend skips null line values and is null when all are null; a null
+    purchase day adds spend but no frequency.
     """
     daily = (
-        delivered_order_lines_wide(t)
+        delivered_order_lines_wide(t, purchased_before=purchased_before)
         .groupBy(PERSON, "order_day")
         .agg(F.sum("order_value").alias("daily_spend"))
     )
@@ -78,9 +79,10 @@ def score(values: DataFrame, method: str = "distributed") -> DataFrame:
     )
 
 
-def rfm_scores(t: Tables, as_of: date, method: str = "distributed") -> DataFrame:
+def rfm_scores(t: Tables, as_of: date, method: str = "distributed",
+               purchased_before: date | None = None) -> DataFrame:
     """Every person scored 1 to 5 on recency, frequency and monetary value."""
-    return score(rfm_values(t, as_of), method).select(
+    return score(rfm_values(t, as_of, purchased_before), method).select(
         PERSON, "recency_days", "frequency", "monetary",
         "r_score", "f_score", "m_score", "rfm_combined",
     )
@@ -94,9 +96,9 @@ def top_rfm_customers(t: Tables, as_of: date, limit: int | None = 20) -> DataFra
     )
 
 
-def rfm_segments(t: Tables, as_of: date) -> DataFrame:
+def rfm_segments(t: Tables, as_of: date, purchased_before: date | None = None) -> DataFrame:
     """Each person's segment (decorated label) with their monetary value."""
-    return rfm_scores(t, as_of).select(
+    return rfm_scores(t, as_of, purchased_before=purchased_before).select(
         PERSON, "monetary", rfm_segment(decorated=True).alias("segment")
     )
 
