@@ -8,12 +8,14 @@ snapshot's reporting date.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.config import REPORT_DATE
-from basketlens.plans import churn, orders, rfm, summary
+from basketlens.plans import behaviour, churn, orders, quality, rfm, summary, trends
+from basketlens.sources import loading, upsert
 from basketlens.sources.tables import Tables, load_tables
 
 
@@ -125,3 +127,249 @@ def promising_followup_list(spark: SparkSession, source: str, as_of: date = REPO
     """Promising persons 30 to 60 days after their first purchase."""
     wide = summary.customer_summary_wide(tables(spark, source), as_of)
     return summary.promising_followup_list(wide, as_of)
+
+
+# Churn drivers -------------------------------------------------------------
+
+def churn_by_state(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Persons, churned persons and rate per state."""
+    return churn.churn_by_state(tables(spark, source), as_of)
+
+
+def customer_category_recency(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Per person and category: last purchase date and days since."""
+    return churn.customer_category_recency(tables(spark, source), as_of)
+
+
+def churn_by_category(spark: SparkSession, source: str, as_of: date = REPORT_DATE,
+                      min_customers: int = 100) -> DataFrame:
+    """Buyers, churned buyers and rate per category with enough buyers."""
+    return churn.churn_by_category(tables(spark, source), as_of, min_customers)
+
+
+def top_churn_categories(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The fifteen categories with the highest churn rate."""
+    return churn.top_churn_categories(tables(spark, source), as_of)
+
+
+def customer_delivery_profile(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Per person mean delay, late deliveries, recency and churn flag."""
+    return churn.customer_delivery_profile(tables(spark, source), as_of)
+
+
+def delivery_delay_vs_churn(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Churn rate, lateness and recency per lateness bucket."""
+    return churn.delivery_delay_vs_churn(tables(spark, source), as_of)
+
+
+def late_delivery_impacted_customers(spark: SparkSession, source: str,
+                                     as_of: date = REPORT_DATE) -> DataFrame:
+    """Persons with a delivery eight or more days late."""
+    return churn.late_delivery_impacted_customers(tables(spark, source), as_of)
+
+
+def category_delivery_churn(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Category churn split by the buyer's lateness bucket."""
+    return churn.category_delivery_churn(tables(spark, source), as_of)
+
+
+# Behaviour -----------------------------------------------------------------
+
+def customer_lifetime_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """Per person lifetime orders, spend and lifespan."""
+    return behaviour.customer_lifetime_metrics(tables(spark, source))
+
+
+def top_customers_by_spend(spark: SparkSession, source: str) -> DataFrame:
+    """The twenty persons with the highest lifetime spend."""
+    return behaviour.top_customers_by_spend(tables(spark, source))
+
+
+def purchase_intervals(spark: SparkSession, source: str) -> DataFrame:
+    """Each repeat order with its number and the gap since the previous one."""
+    return behaviour.purchase_intervals(tables(spark, source))
+
+
+def purchase_interval_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Per repeat buyer: gaps and their mean, least and greatest."""
+    return behaviour.purchase_interval_stats(tables(spark, source))
+
+
+def top_repeat_buyers(spark: SparkSession, source: str) -> DataFrame:
+    """The twenty persons with the most repeat purchases."""
+    return behaviour.top_repeat_buyers(tables(spark, source))
+
+
+def customer_review_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Per person orders, scored reviews and score counts."""
+    return behaviour.customer_review_profile(tables(spark, source))
+
+
+def review_score_distribution(spark: SparkSession, source: str) -> DataFrame:
+    """Reviewing persons per mean score."""
+    return behaviour.review_score_distribution(tables(spark, source))
+
+
+def repeat_purchase_rate(spark: SparkSession, source: str) -> DataFrame:
+    """Share of persons with more than one delivered order."""
+    return behaviour.repeat_purchase_rate(tables(spark, source))
+
+
+# Data quality --------------------------------------------------------------
+
+def null_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Rows and nulls per column of each table."""
+    return quality.null_profile(tables(spark, source))
+
+
+def order_date_range(spark: SparkSession, source: str) -> DataFrame:
+    """First and last purchase, span, orders and customer records."""
+    return quality.order_date_range(tables(spark, source))
+
+
+def order_status_distribution(spark: SparkSession, source: str) -> DataFrame:
+    """Current orders and share per status."""
+    return quality.order_status_distribution(tables(spark, source))
+
+
+def join_integrity(spark: SparkSession, source: str) -> DataFrame:
+    """Records failing each of the four joins."""
+    return quality.join_integrity(tables(spark, source))
+
+
+def orphan_records(spark: SparkSession, source: str) -> DataFrame:
+    """The records behind the join checks."""
+    return quality.orphan_records(tables(spark, source))
+
+
+def signal_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Share of persons with a review score and with delivery dates."""
+    return quality.signal_coverage(tables(spark, source))
+
+
+def records_per_person(spark: SparkSession, source: str) -> DataFrame:
+    """Persons by number of customer records."""
+    return quality.records_per_person(tables(spark, source))
+
+
+def category_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Raw category spellings and the category each folds into."""
+    return quality.category_spelling_variants(tables(spark, source))
+
+
+def order_version_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Orders exported in more than one state."""
+    return quality.order_version_audit(tables(spark, source))
+
+
+def order_export_lag_report(spark: SparkSession, source: str) -> DataFrame:
+    """Orders reaching the export late, per purchase month."""
+    return quality.order_export_lag_report(tables(spark, source))
+
+
+def data_quality_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The whole exploration phase as one report; written below ``target`` if given."""
+    report = quality.data_quality_report(tables(spark, source))
+    if target is not None:
+        quality.write_quality_report(report, target)
+    return report
+
+
+# Trends and revenue --------------------------------------------------------
+
+def monthly_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Delivered orders, buyers and revenue per month."""
+    return trends.monthly_revenue_trend(tables(spark, source))
+
+
+def weekly_active_buyers(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct buyers per week."""
+    return trends.weekly_active_buyers(tables(spark, source))
+
+
+def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Repeat buyers per first-purchase cohort and month."""
+    return trends.cohort_retention(tables(spark, source))
+
+
+def delivery_time_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Days to deliver and share late per month."""
+    return trends.delivery_time_by_month(tables(spark, source))
+
+
+def delivery_performance_by_state(spark: SparkSession, source: str) -> DataFrame:
+    """Delay, share late and days to deliver per state."""
+    return trends.delivery_performance_by_state(tables(spark, source))
+
+
+def order_value_distribution(spark: SparkSession, source: str) -> DataFrame:
+    """Delivered orders per value band."""
+    return trends.order_value_distribution(tables(spark, source))
+
+
+def order_value_quintiles(spark: SparkSession, source: str) -> DataFrame:
+    """Delivered orders in exact value quintiles."""
+    return trends.order_value_quintiles(tables(spark, source))
+
+
+def category_revenue_ranking(spark: SparkSession, source: str) -> DataFrame:
+    """Categories ranked by delivered revenue."""
+    return trends.category_revenue_ranking(tables(spark, source))
+
+
+def revenue_share_by_category(spark: SparkSession, source: str) -> DataFrame:
+    """Delivered revenue share per category."""
+    return trends.revenue_share_by_category(tables(spark, source))
+
+
+def revenue_concentration(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Revenue share of the top spenders."""
+    return trends.revenue_concentration(tables(spark, source), as_of)
+
+
+def review_vs_delivery(spark: SparkSession, source: str) -> DataFrame:
+    """Review scores by delivery lateness."""
+    return trends.review_vs_delivery(tables(spark, source))
+
+
+def segment_by_state(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Persons and revenue per segment and state."""
+    return trends.segment_by_state(tables(spark, source), as_of)
+
+
+def segment_migration(spark: SparkSession, source: str,
+                      date_a: date = trends.MIGRATION_DATES[0],
+                      date_b: date = trends.MIGRATION_DATES[1]) -> DataFrame:
+    """Movement of persons between segments from ``date_a`` to ``date_b``."""
+    return trends.segment_migration(tables(spark, source), date_a, date_b)
+
+
+# Loading -------------------------------------------------------------------
+
+def _job_folder(spark: SparkSession, job: str, source: str) -> str:
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return upsert.scratch_folder(spark, f"{job}-{digest}")
+
+
+def load_order_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Read the raw tables, write kept and rejected rows, report the counts.
+
+    ``target`` defaults to a job folder below the session's checkpoint folder.
+    """
+    return loading.load_order_tables(spark, source, target or _job_folder(spark, "load", source))
+
+
+def quarantine_bad_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write failing rows in full to the quarantine table and list them."""
+    raw = tables(spark, source)
+    loading.write_quarantine(raw, target or _job_folder(spark, "quarantine", source))
+    return loading.quarantine_bad_rows(raw)
+
+
+def current_orders_upsert(spark: SparkSession, source: str, target: str | None = None,
+                          batches: int = 8) -> DataFrame:
+    """Merge the exported order rows batch by batch into the current-orders table."""
+    raw = tables(spark, source)
+    return upsert.upsert_current_orders(
+        spark, raw.purchases, target or _job_folder(spark, "current_orders", source), batches
+    )
