@@ -160,3 +160,5 @@ FROM dl"""
 DAILY_CUSTOMER_SPEND_SQL = "WITH " + DELIVERED_LINES_CTE + """
 SELECT customer_unique_id, order_day, CAST(sum(order_value) AS DECIMAL(38,2)) AS daily_spend
 FROM dl GROUP BY customer_unique_id, order_day"""
+
+CURRENT_ORDERS_SQL = "WITH " + CURRENT_ORDERS_CTE + "\nSELECT * FROM cur"
