@@ -7,7 +7,9 @@ and the exact rows at the tile boundaries are found with a distributed
 selection:
 
 1. range-partition the sort keys (one shuffle of three narrow columns) and
-   record each row's range partition; a reliable checkpoint fixes the ranges;
+   record each row's range partition; the result is persisted, and because the
+   range bounds belong to that one lineage, a recomputed partition lands in
+   the same range;
 2. count rows per range (tiny: one row per partition) and locate the range
    and in-range position of every boundary rank;
 3. sort only the ranges that hold a boundary and read the boundary keys
@@ -26,10 +28,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.session import ensure_checkpoint_dir, shuffle_partitions
+from basketlens.session import (
+    ensure_checkpoint_dir,
+    local_order_max_rows,
+    materialize,
+    shuffle_partitions,
+)
 
 FLAG, VALUE = "_tile_flag", "_tile_value"
 
@@ -71,8 +79,15 @@ def _boundary_keys(base: DataFrame, keys: list[Column], ranks: list[int],
     ranged = (
         keyed.repartitionByRange(partitions, *cols)
         .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    try:
+        return _pick(ranged, cols, ranks)
+    finally:
+        ranged.unpersist()
+
+
+def _pick(ranged: DataFrame, cols: list[str], ranks: list[int]) -> list[tuple]:
     counts = dict(ranged.groupBy("_range").count().collect())
     offsets, running = {}, 0
     for part in sorted(counts):
@@ -118,30 +133,39 @@ def row_after(keys: list[Column], cut: tuple) -> Column:
     return _after(keys, cut)
 
 
+def _window_tiles(df: DataFrame, orderings: Mapping[str, tuple[str, bool]], tie_break: str,
+                  tiles: int) -> DataFrame:
+    out = df
+    for name, (measure, descending) in orderings.items():
+        order = (F.col(measure).desc_nulls_last() if descending
+                 else F.col(measure).asc_nulls_first())
+        w = Window.orderBy(order, F.col(tie_break).asc())
+        out = out.withColumn(name, F.ntile(tiles).over(w))
+    return out
+
+
 def exact_tiles(df: DataFrame, orderings: Mapping[str, tuple[str, bool]], tie_break: str,
-                tiles: int = 5, method: str = "distributed",
+                tiles: int = 5, method: str = "auto",
                 partitions: int | None = None) -> DataFrame:
     """Add one tile column (1 .. ``tiles``) per ordering.
 
     ``orderings`` maps an output column to ``(measure, descending)``; ties are
     broken by ascending ``tie_break``, which must be unique and non-null.
-    ``method="window"`` uses the built-in single-partition ``ntile`` and is
-    meant for small inputs and as a comparator.  The distributed method runs
-    small jobs while building the plan (the input is checkpointed once and
-    read per ordering).
+
+    ``method``: ``distributed`` always uses the selection above; ``window`` the
+    built-in single-task ``ntile`` (small inputs, and as a comparator);
+    ``auto`` materialises the input, counts it and uses the single task only
+    when the count is within ``basketlens.localOrder.maxRows``.  The input is
+    written once to the checkpoint folder and read per ordering; the
+    distributed method runs small jobs while the plan is built.
     """
     if method == "window":
-        out = df
-        for name, (measure, descending) in orderings.items():
-            order = (F.col(measure).desc_nulls_last() if descending
-                     else F.col(measure).asc_nulls_first())
-            w = Window.orderBy(order, F.col(tie_break).asc())
-            out = out.withColumn(name, F.ntile(tiles).over(w))
-        return out
+        return _window_tiles(df, orderings, tie_break, tiles)
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    base = df.checkpoint(eager=True)
+    base = materialize(df)
     n = base.count()
+    if method == "auto" and n <= local_order_max_rows(spark):
+        return _window_tiles(base, orderings, tie_break, tiles)
     ranks = tile_ends(n, tiles)
     parts = partitions or max(1, shuffle_partitions(spark))
     out = base

@@ -64,7 +64,7 @@ def top_customers_by_spend(t: Tables, limit: int | None = 20) -> DataFrame:
                  [F.col("total_spend").desc_nulls_last(), F.col(PERSON).asc()])
 
 
-def purchase_intervals(t: Tables, method: str = "distributed") -> DataFrame:
+def purchase_intervals(t: Tables, method: str = "auto") -> DataFrame:
     """Each repeat order of a person: its number, the previous order's time and
     the calendar days since it (0 for same-day orders).
 
@@ -106,7 +106,7 @@ def interval_stats(intervals: DataFrame) -> DataFrame:
     )
 
 
-def purchase_interval_stats(t: Tables, method: str = "distributed") -> DataFrame:
+def purchase_interval_stats(t: Tables, method: str = "auto") -> DataFrame:
     """Per repeat buyer: number of gaps between orders and their mean, least and greatest."""
     return interval_stats(purchase_intervals(t, method))
 

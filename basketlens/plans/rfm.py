@@ -70,7 +70,7 @@ def rfm_values(t: Tables, as_of: date, purchased_before: date | None = None) ->
     return rfm_from_days(daily, as_of)
 
 
-def score(values: DataFrame, method: str = "distributed") -> DataFrame:
+def score(values: DataFrame, method: str = "auto") -> DataFrame:
     """Add r, f and m quintile scores and the three-digit code to RFM values."""
     scored = exact_tiles(values, RFM_ORDERINGS, tie_break=PERSON, tiles=5, method=method)
     return scored.withColumn(
@@ -79,7 +79,7 @@ def score(values: DataFrame, method: str = "distributed") -> DataFrame:
     )
 
 
-def rfm_scores(t: Tables, as_of: date, method: str = "distributed",
+def rfm_scores(t: Tables, as_of: date, method: str = "auto",
                purchased_before: date | None = None) -> DataFrame:
     """Every person scored 1 to 5 on recency, frequency and monetary value."""
     return score(rfm_values(t, as_of, purchased_before), method).select(

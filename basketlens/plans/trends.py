@@ -35,6 +35,7 @@ from basketlens.plans.orders import (
 )
 from basketlens.plans.rfm import RFM_SEGMENTS_SQL, RFM_SCORES_CTE, RFM_VALUES_CTE, _DECORATED, _labels
 from basketlens.plans.rfm import rfm_segments, rfm_values
+from basketlens.session import materialize
 from basketlens.sources.tables import Tables
 
 PERSON = "customer_unique_id"
@@ -186,7 +187,7 @@ def order_value_distribution(t: Tables) -> DataFrame:
     return with_share(grouped, "orders", "pct_of_orders")
 
 
-def order_value_quintiles(t: Tables, method: str = "distributed") -> DataFrame:
+def order_value_quintiles(t: Tables, method: str = "auto") -> DataFrame:
     """Delivered orders in five exact equal-count tiles by value (null lowest,
     ties by order id)."""
     return exact_tiles(delivered_order_values(t), {"value_quintile": ("order_value", False)},
@@ -238,7 +239,7 @@ def revenue_concentration(t: Tables, as_of: date, percents=TOP_PERCENTS) -> Data
     The boundary person of every top group is found by distributed selection
     (no global sort into one task); all sums then come from one aggregate.
     """
-    valued = rfm_values(t, as_of).where(F.col("monetary").isNotNull()).checkpoint(eager=True)
+    valued = materialize(rfm_values(t, as_of).where(F.col("monetary").isNotNull()))
     n = valued.count()
     sizes = [(n * p + 99) // 100 for p in percents]
     keys, cuts = keys_at_ranks(valued, "monetary", True, PERSON, [s for s in sizes if s > 0])

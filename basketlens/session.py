@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -52,3 +53,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size range partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the reliable checkpoint folder and return it from there.
+
+    The input is persisted while the checkpoint is written, so it is computed
+    once rather than twice; the returned frame no longer depends on the input's
+    lineage and survives the loss of executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
+
+
+# Inputs up to this many rows may be ordered in a single task (a size-checked
+# fallback, like a broadcast threshold); larger inputs use distributed plans.
+LOCAL_ORDER_MAX_ROWS_CONF = "basketlens.localOrder.maxRows"
+LOCAL_ORDER_MAX_ROWS = 100_000
+
+
+def local_order_max_rows(spark: SparkSession) -> int:
+    """The row bound under which a whole-table ordering may run in one task."""
+    return int(spark.conf.get(LOCAL_ORDER_MAX_ROWS_CONF, str(LOCAL_ORDER_MAX_ROWS)))
