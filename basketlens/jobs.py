@@ -14,9 +14,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.config import REPORT_DATE
-from basketlens.plans import behaviour, churn, orders, quality, rfm, summary, trends
+from basketlens.plans import behaviour, churn, estimates, orders, quality, rfm, summary, trends
 from basketlens.sources import loading, upsert
 from basketlens.sources.tables import Tables, load_tables
+from basketlens.streaming import counters
 
 
 def tables(spark: SparkSession, source: str) -> Tables:
@@ -373,3 +374,34 @@ def current_orders_upsert(spark: SparkSession, source: str, target: str | None =
     return upsert.upsert_current_orders(
         spark, raw.purchases, target or _job_folder(spark, "current_orders", source), batches
     )
+
+
+# Approximate summaries -----------------------------------------------------
+
+def approx_buyers_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Delivered orders and estimated distinct buyers per month."""
+    return estimates.approx_buyers_by_month(tables(spark, source))
+
+
+def approx_monetary_cutoffs(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Approximate monetary quintile cut points."""
+    return estimates.approx_monetary_cutoffs(tables(spark, source), as_of)
+
+
+def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
+    """Most-sold products by delivered lines."""
+    return estimates.approx_top_products(tables(spark, source))
+
+
+def approx_delivery_delay_percentiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate median and 90th percentile delivery delay per state."""
+    return estimates.approx_delivery_delay_percentiles(tables(spark, source))
+
+
+# Streaming -----------------------------------------------------------------
+
+streaming_order_status_counts = counters.streaming_order_status_counts
+streaming_daily_revenue = counters.streaming_daily_revenue
+streaming_customer_last_purchase = counters.streaming_customer_last_purchase
+streaming_late_delivery_alerts = counters.streaming_late_delivery_alerts
+streaming_review_score_by_day = counters.streaming_review_score_by_day
