@@ -14,10 +14,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.config import REPORT_DATE
-from basketlens.plans import behaviour, churn, estimates, orders, quality, rfm, summary, trends
+from basketlens.plans import behaviour, churn, estimates, orders, quality, report_run, rfm, summary, trends
 from basketlens.sources import loading, upsert
 from basketlens.sources.tables import Tables, load_tables
-from basketlens.streaming import counters
+from basketlens.streaming import counters, refresh
 
 
 def tables(spark: SparkSession, source: str) -> Tables:
@@ -405,3 +405,21 @@ streaming_daily_revenue = counters.streaming_daily_revenue
 streaming_customer_last_purchase = counters.streaming_customer_last_purchase
 streaming_late_delivery_alerts = counters.streaming_late_delivery_alerts
 streaming_review_score_by_day = counters.streaming_review_score_by_day
+
+
+# Incremental summary and the full report run -------------------------------
+
+def incremental_customer_summary_refresh(spark: SparkSession, source: str, as_of: date = REPORT_DATE,
+                                         target: str | None = None, batches: int = 4) -> DataFrame:
+    """Refresh the published customer summary over the exports in batches."""
+    return refresh.refresh_in_batches(
+        spark, tables(spark, source), target or _job_folder(spark, "summary_refresh", source), as_of, batches
+    )
+
+
+def retention_report_run(spark: SparkSession, source: str, as_of: date = REPORT_DATE,
+                         target: str | None = None) -> DataFrame:
+    """Run all five phases from raw tables to the priority table; lists the outputs."""
+    return report_run.run_retention_report(
+        spark, source, target or _job_folder(spark, "report", source), as_of
+    )

@@ -49,6 +49,20 @@ def delivered_current_orders(t: Tables, status: str = DELIVERED) -> DataFrame:
     return current_orders(t.purchases).where(F.col("order_status") == F.lit(status))
 
 
+def with_person(current: DataFrame, customers: DataFrame, status: str = DELIVERED,
+                purchased_before=None) -> DataFrame:
+    """Current orders of ``status`` resolved to their person, with the purchase day."""
+    orders = current.where(F.col("order_status") == F.lit(status)).select(
+        "order_id", "customer_id", *ORDER_TIMES
+    )
+    if purchased_before is not None:
+        orders = orders.where(F.col("order_purchase_timestamp") < F.lit(purchased_before))
+    return (
+        orders.join(persons(customers), "customer_id", "inner")
+        .withColumn("order_day", F.to_date("order_purchase_timestamp"))
+    )
+
+
 def delivered_orders_wide(t: Tables, status: str = DELIVERED,
                           purchased_before=None) -> DataFrame:
     """Delivered current orders with a person, keeping the customer record id.
@@ -56,13 +70,7 @@ def delivered_orders_wide(t: Tables, status: str = DELIVERED,
     ``purchased_before`` (a date) keeps only orders placed before that day; the
     current state of each order is still decided over all its exports.
     """
-    orders = delivered_current_orders(t, status).select("order_id", "customer_id", *ORDER_TIMES)
-    if purchased_before is not None:
-        orders = orders.where(F.col("order_purchase_timestamp") < F.lit(purchased_before))
-    return (
-        orders.join(persons(t.customers), "customer_id", "inner")
-        .withColumn("order_day", F.to_date("order_purchase_timestamp"))
-    )
+    return with_person(current_orders(t.purchases), t.customers, status, purchased_before)
 
 
 def delivered_orders(t: Tables, status: str = DELIVERED) -> DataFrame:
@@ -88,13 +96,16 @@ def order_lines(purchase_items: DataFrame) -> DataFrame:
     )
 
 
+def lines_of(orders: DataFrame, purchase_items: DataFrame) -> DataFrame:
+    """The valued lines of ``orders`` (an order without lines gives no row)."""
+    lines = order_lines(purchase_items).select("order_id", "order_item_id", "product_id", "order_value")
+    return orders.join(lines, "order_id", "inner")
+
+
 def delivered_order_lines_wide(t: Tables, status: str = DELIVERED,
                                purchased_before=None) -> DataFrame:
     """Lines of delivered current orders with a person, with the order's columns."""
-    lines = order_lines(t.purchase_items).select(
-        "order_id", "order_item_id", "product_id", "order_value"
-    )
-    return delivered_orders_wide(t, status, purchased_before).join(lines, "order_id", "inner")
+    return lines_of(delivered_orders_wide(t, status, purchased_before), t.purchase_items)
 
 
 def delivered_order_lines(t: Tables, status: str = DELIVERED) -> DataFrame:
