@@ -14,7 +14,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.config import REPORT_DATE
-from basketlens.plans import behaviour, churn, estimates, orders, quality, report_run, rfm, summary, trends
+from basketlens.plans import (
+    behaviour,
+    churn,
+    estimates,
+    models,
+    orders,
+    quality,
+    report_run,
+    rfm,
+    summary,
+    trends,
+)
 from basketlens.sources import loading, upsert
 from basketlens.sources.tables import Tables, load_tables
 from basketlens.streaming import counters, refresh
@@ -423,3 +434,25 @@ def retention_report_run(spark: SparkSession, source: str, as_of: date = REPORT_
     return report_run.run_retention_report(
         spark, source, target or _job_folder(spark, "report", source), as_of
     )
+
+
+# Models --------------------------------------------------------------------
+
+def churn_propensity_model(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Each person's estimated chance of churning within 180 days."""
+    return models.churn_propensity_model(tables(spark, source), as_of)
+
+
+def review_score_model(spark: SparkSession, source: str) -> DataFrame:
+    """Each delivered order's chance of a low review score."""
+    return models.review_score_model(tables(spark, source))
+
+
+def rfm_cluster_segments(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Persons clustered by k-means on their RFM values."""
+    return models.rfm_cluster_segments(tables(spark, source), as_of)
+
+
+def customer_value_forecast(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Each person's expected spend over the next 180 days."""
+    return models.customer_value_forecast(tables(spark, source), as_of)
