@@ -23,7 +23,7 @@ from basketlens.operators.topk import top_k
 from basketlens.plans.orders import (
     DELIVERED_LINES_CTE,
     DELIVERED_ORDERS_CTE,
-    delivered_order_lines_wide,
+    delivered_order_totals_wide,
     delivered_orders,
 )
 from basketlens.sources.tables import Tables
@@ -35,18 +35,13 @@ MONEY = DecimalType(38, 2)
 def customer_lifetime_metrics(t: Tables) -> DataFrame:
     """Per person: delivered orders with lines, spend (price plus freight), spend
     per order, first and last purchase and the days between them."""
-    per_order = (
-        delivered_order_lines_wide(t)
-        .groupBy(PERSON, "order_id")
-        .agg(F.sum("order_value").alias("_value"),
-             F.first("order_purchase_timestamp").alias("_ts"))
-    )
     return (
-        per_order.groupBy(PERSON)
+        delivered_order_totals_wide(t)
+        .groupBy(PERSON)
         .agg(F.count(F.lit(1)).alias("total_orders"),
-             F.sum("_value").alias("_spend"),
-             F.min("_ts").alias("first_order_date"),
-             F.max("_ts").alias("last_order_date"))
+             F.sum("order_total").alias("_spend"),
+             F.min("order_purchase_timestamp").alias("first_order_date"),
+             F.max("order_purchase_timestamp").alias("last_order_date"))
         .select(
             PERSON, "total_orders",
             F.col("_spend").cast(MONEY).alias("total_spend"),

@@ -49,18 +49,28 @@ def delivered_current_orders(t: Tables, status: str = DELIVERED) -> DataFrame:
     return current_orders(t.purchases).where(F.col("order_status") == F.lit(status))
 
 
-def with_person(current: DataFrame, customers: DataFrame, status: str = DELIVERED,
-                purchased_before=None) -> DataFrame:
-    """Current orders of ``status`` resolved to their person, with the purchase day."""
+def attach_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Resolve order-keyed rows to their person; rows whose record has no person
+    are left out.  Adds the purchase day."""
+    return (
+        orders.join(persons(customers), "customer_id", "inner")
+        .withColumn("order_day", F.to_date("order_purchase_timestamp"))
+    )
+
+
+def _of_status(current: DataFrame, status: str, purchased_before) -> DataFrame:
     orders = current.where(F.col("order_status") == F.lit(status)).select(
         "order_id", "customer_id", *ORDER_TIMES
     )
     if purchased_before is not None:
         orders = orders.where(F.col("order_purchase_timestamp") < F.lit(purchased_before))
-    return (
-        orders.join(persons(customers), "customer_id", "inner")
-        .withColumn("order_day", F.to_date("order_purchase_timestamp"))
-    )
+    return orders
+
+
+def with_person(current: DataFrame, customers: DataFrame, status: str = DELIVERED,
+                purchased_before=None) -> DataFrame:
+    """Current orders of ``status`` resolved to their person, with the purchase day."""
+    return attach_person(_of_status(current, status, purchased_before), customers)
 
 
 def delivered_orders_wide(t: Tables, status: str = DELIVERED,
@@ -88,7 +98,8 @@ def order_lines(purchase_items: DataFrame) -> DataFrame:
     """Order lines with exact copies once, valued at ``price + freight_value``.
 
     A null price or freight voids the line's value.  Lines are clustered by
-    order so that the join with orders on ``order_id`` needs no further shuffle.
+    order, so the copy removal and the join with current orders (which are
+    clustered by order too) need no further shuffle.
     """
     lines = exact_distinct(purchase_items.repartition("order_id"))
     return lines.withColumn(
@@ -96,24 +107,43 @@ def order_lines(purchase_items: DataFrame) -> DataFrame:
     )
 
 
+def order_totals(purchase_items: DataFrame) -> DataFrame:
+    """Per order with lines: the sum of line values (null when all are null) and
+    the number of lines.  Computed on the order clustering, before any join."""
+    return order_lines(purchase_items).groupBy("order_id").agg(
+        F.sum("order_value").alias("order_total"),
+        F.count(F.lit(1)).alias("line_count"),
+    )
+
+
 def lines_of(orders: DataFrame, purchase_items: DataFrame) -> DataFrame:
     """The valued lines of ``orders`` (an order without lines gives no row)."""
     lines = order_lines(purchase_items).select("order_id", "order_item_id", "product_id", "order_value")
     return orders.join(lines, "order_id", "inner")
 
 
+def totals_of(orders: DataFrame, purchase_items: DataFrame) -> DataFrame:
+    """``orders`` that have lines, with their total and line count."""
+    return orders.join(order_totals(purchase_items), "order_id", "inner")
+
+
 def delivered_order_lines_wide(t: Tables, status: str = DELIVERED,
                                purchased_before=None) -> DataFrame:
-    """Lines of delivered current orders with a person, with the order's columns."""
-    return lines_of(delivered_orders_wide(t, status, purchased_before), t.purchase_items)
+    """Lines of delivered current orders with a person, with the order's columns.
 
+    Lines meet the orders on the shared order clustering first; only then are
+    the joined rows resolved to persons.
+    """
+    orders = _of_status(current_orders(t.purchases), status, purchased_before)
+    return attach_person(lines_of(orders, t.purchase_items), t.customers)
 
-def delivered_order_lines(t: Tables, status: str = DELIVERED) -> DataFrame:
-    """One row per line of each delivered order with its person and line value."""
-    return delivered_order_lines_wide(t, status).select(
-        "customer_unique_id", "order_id", "order_item_id", "product_id",
-        "order_purchase_timestamp", "order_day", "order_value",
-    )
+
+def delivered_order_totals_wide(t: Tables, status: str = DELIVERED,
+                                purchased_before=None) -> DataFrame:
+    """Delivered current orders with a person and at least one line, with the
+    order's total value and line count (lines collapse before any join)."""
+    orders = _of_status(current_orders(t.purchases), status, purchased_before)
+    return attach_person(totals_of(orders, t.purchase_items), t.customers)
 
 
 def daily_customer_spend(t: Tables, status: str = DELIVERED) -> DataFrame:
@@ -123,9 +153,9 @@ def daily_customer_spend(t: Tables, status: str = DELIVERED) -> DataFrame:
     when all are null.
     """
     return (
-        delivered_order_lines_wide(t, status)
+        delivered_order_totals_wide(t, status)
         .groupBy("customer_unique_id", "order_day")
-        .agg(F.sum("order_value").cast(DecimalType(38, 2)).alias("daily_spend"))
+        .agg(F.sum("order_total").cast(DecimalType(38, 2)).alias("daily_spend"))
     )
 
 

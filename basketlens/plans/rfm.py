@@ -18,7 +18,7 @@ from basketlens.functions.rounding import half_up_mean, half_up_percent, sql_hal
 from basketlens.functions.rules import rfm_segment
 from basketlens.operators.tiles import exact_tiles
 from basketlens.operators.topk import top_k
-from basketlens.plans.orders import DELIVERED_LINES_CTE, delivered_order_lines_wide
+from basketlens.plans.orders import DELIVERED_LINES_CTE, delivered_order_totals_wide
 from basketlens.sources.tables import Tables
 
 PERSON = "customer_unique_id"
@@ -63,9 +63,9 @@ def rfm_values(t: Tables, as_of: date, purchased_before: date | None = None) ->
     purchase day adds spend but no frequency.
     """
     daily = (
-        delivered_order_lines_wide(t, purchased_before=purchased_before)
+        delivered_order_totals_wide(t, purchased_before=purchased_before)
         .groupBy(PERSON, "order_day")
-        .agg(F.sum("order_value").alias("daily_spend"))
+        .agg(F.sum("order_total").alias("daily_spend"))
     )
     return rfm_from_days(daily, as_of)
 

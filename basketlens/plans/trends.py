@@ -30,6 +30,7 @@ from basketlens.plans.orders import (
     LINES_CTE,
     delivered_current_orders,
     delivered_order_lines_wide,
+    delivered_order_totals_wide,
     delivered_orders,
     order_lines,
 )
@@ -61,15 +62,14 @@ def _month(col: str = "order_purchase_timestamp") -> F.Column:
 def monthly_revenue_trend(t: Tables) -> DataFrame:
     """Per purchase month: delivered orders with lines, distinct buyers and revenue."""
     per_order = (
-        delivered_order_lines_wide(t)
+        delivered_order_totals_wide(t)
         .where(F.col("order_purchase_timestamp").isNotNull())
-        .groupBy(_month().alias("month"), "order_id", PERSON)
-        .agg(F.sum("order_value").alias("_value"))
+        .select(_month().alias("month"), PERSON, "order_total")
     )
     return per_order.groupBy("month").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct(PERSON).alias("customers"),
-        F.sum("_value").cast(MONEY).alias("revenue"),
+        F.sum("order_total").cast(MONEY).alias("revenue"),
     )
 
 

@@ -33,7 +33,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from basketlens.plans.orders import lines_of, persons, with_person
+from basketlens.plans.orders import persons, totals_of, with_person
 from basketlens.plans.summary import (
     SUMMARY_COLUMNS,
     SUMMARY_VIEW,
@@ -104,7 +104,7 @@ class SummaryRefresh:
             )
             if not self.sums.applied(batch_id):
                 mine = with_person(merged, self.static.customers).join(touched, "customer_unique_id", "left_semi")
-                fresh = person_delivery_aggregates(lines_of(mine, self.static.purchase_items))
+                fresh = person_delivery_aggregates(totals_of(mine, self.static.purchase_items))
                 kept = self.sums.current_or_empty().join(touched, "customer_unique_id", "left_anti")
                 self.sums.commit(batch_id, kept.unionByName(fresh))
             if not self.summary.applied(batch_id):
