@@ -16,7 +16,6 @@ from pyspark.sql.types import DecimalType
 from basketlens.functions.rounding import half_up_mean, half_up_percent, half_up_ratio
 from basketlens.functions.rounding import sql_half_up_ratio as _r
 from basketlens.functions.rounding import sql_units as _u
-from basketlens.operators.current import exact_distinct
 from basketlens.operators.sequence import sequence_within_groups
 from basketlens.operators.shares import with_share
 from basketlens.operators.topk import top_k
@@ -25,6 +24,7 @@ from basketlens.plans.orders import (
     DELIVERED_ORDERS_CTE,
     delivered_order_totals_wide,
     delivered_orders,
+    review_rows,
 )
 from basketlens.sources.tables import Tables
 
@@ -115,7 +115,7 @@ def top_repeat_buyers(t: Tables, limit: int | None = 20) -> DataFrame:
 def customer_review_profile(t: Tables) -> DataFrame:
     """Per person with a delivered order: orders, scored reviews, mean score and
     counts of low (1 or 2) and five-star scores.  Review copies count once."""
-    reviews = exact_distinct(t.reviews).select("order_id", "review_score")
+    reviews = review_rows(t.reviews).select("order_id", "review_score")
     per_order = (
         delivered_orders(t).select(PERSON, "order_id")
         .join(reviews, "order_id", "left")

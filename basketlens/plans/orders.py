@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from basketlens.functions.text import norm_status
-from basketlens.operators.current import exact_distinct, latest_version
+from basketlens.operators.current import distinct_by_digest, exact_distinct, latest_version
 from basketlens.sources.tables import Tables
 
 DELIVERED = "delivered"
@@ -146,6 +146,14 @@ def delivered_order_totals_wide(t: Tables, status: str = DELIVERED,
     return attach_person(totals_of(orders, t.purchase_items), t.customers)
 
 
+REVIEW_TEXTS = ("review_comment_title", "review_comment_message")
+
+
+def review_rows(reviews: DataFrame) -> DataFrame:
+    """Reviews with exact copies once, without the comment texts."""
+    return distinct_by_digest(reviews, REVIEW_TEXTS)
+
+
 def daily_customer_spend(t: Tables, status: str = DELIVERED) -> DataFrame:
     """Spend per person and purchase day; several orders on one day are one occasion.
 

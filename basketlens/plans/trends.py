@@ -19,7 +19,6 @@ from basketlens.functions.rounding import sql_half_up_ratio as _r
 from basketlens.functions.rounding import sql_units as _u
 from basketlens.functions.rules import delivery_bucket
 from basketlens.functions.text import norm_category, norm_state
-from basketlens.operators.current import exact_distinct
 from basketlens.operators.shares import with_share
 from basketlens.operators.tiles import exact_tiles, keys_at_ranks, row_after
 from basketlens.plans.churn import PERSON_STATE_CTE, delivery_delta, person_state
@@ -33,6 +32,7 @@ from basketlens.plans.orders import (
     delivered_order_totals_wide,
     delivered_orders,
     order_lines,
+    review_rows,
 )
 from basketlens.plans.rfm import RFM_SEGMENTS_SQL, RFM_SCORES_CTE, RFM_VALUES_CTE, _DECORATED, _labels
 from basketlens.plans.rfm import rfm_segments, rfm_values
@@ -265,7 +265,7 @@ def revenue_concentration(t: Tables, as_of: date, percents=TOP_PERCENTS) -> Data
 
 def review_vs_delivery(t: Tables) -> DataFrame:
     """Mean review score and share of low scores by how late each order arrived."""
-    reviews = exact_distinct(t.reviews).where(F.col("review_score").isNotNull()).select("order_id", "review_score")
+    reviews = review_rows(t.reviews).where(F.col("review_score").isNotNull()).select("order_id", "review_score")
     per_order = (
         _fully_dated_delivered(t).select("order_id", "_delta")
         .join(reviews, "order_id", "inner")
