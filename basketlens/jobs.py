@@ -23,6 +23,7 @@ from basketlens.plans import (
     quality,
     report_run,
     rfm,
+    sellers,
     summary,
     trends,
 )
@@ -456,3 +457,10 @@ def rfm_cluster_segments(spark: SparkSession, source: str, as_of: date = REPORT_
 def customer_value_forecast(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Each person's expected spend over the next 180 days."""
     return models.customer_value_forecast(tables(spark, source), as_of)
+
+
+# Sellers -------------------------------------------------------------------
+
+def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    """Lines, revenue, buyers, late share and review score per seller."""
+    return sellers.seller_scorecard(tables(spark, source))
