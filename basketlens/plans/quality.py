@@ -7,10 +7,12 @@ spelling noise and the export history of orders.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from basketlens.functions.rounding import half_up_percent
 from basketlens.functions.rounding import sql_half_up_ratio as _r
@@ -25,6 +27,7 @@ from basketlens.plans.orders import (
 )
 from basketlens.sources.schemas import SCHEMAS
 from basketlens.sources.tables import Tables
+from basketlens.sources.versioned import VersionedTable
 
 PERSON = "customer_unique_id"
 
@@ -250,9 +253,14 @@ def data_quality_report(t: Tables) -> DataFrame:
     return _union(rows)
 
 
-def write_quality_report(report: DataFrame, target: str) -> None:
-    """Write the report below ``target``, one folder per section (replacing it)."""
-    report.write.mode("overwrite").partitionBy("section").parquet(target)
+REPORT_SCHEMA = StructType([StructField(c, StringType()) for c in ("section", "subject", "measure", "value")])
+
+
+def write_quality_report(report: DataFrame, target: str) -> str:
+    """Commit the report below ``target`` as a new version, one folder per section."""
+    table = VersionedTable(report.sparkSession, target, REPORT_SCHEMA)
+    table.commit(f"run-{uuid.uuid4().hex}", report, partition_by=("section",))
+    return table.current_path()
 
 
 def _null_profile_sql() -> str:

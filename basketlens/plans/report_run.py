@@ -7,19 +7,21 @@
    delivery delay against churn;
 5. output: the customer summary published and the priority table read from it.
 
-Phases 2 to 5 read the kept tables of phase 1.  Every output is written below
-``target`` (replacing earlier runs), and the run returns one row per output
-with its row count and location.
+Phases 2 to 5 read the kept tables of phase 1.  Every output is committed as a
+new version of a versioned table below ``target`` (earlier runs stay in place),
+and the run returns one row per output with its row count and location.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.plans import behaviour, churn, quality, rfm, summary
 from basketlens.sources import loading
+from basketlens.sources.versioned import VersionedTable
 
 
 def run_retention_report(spark: SparkSession, source: str, target: str, as_of: date) -> DataFrame:
@@ -27,10 +29,12 @@ def run_retention_report(spark: SparkSession, source: str, target: str, as_of: d
     target = target.rstrip("/")
     written: list[tuple[int, str, str]] = []
 
+    run = f"run-{uuid.uuid4().hex}"
+
     def save(phase: int, name: str, df: DataFrame) -> None:
-        path = f"{target}/phase{phase}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written.append((phase, name, path))
+        table = VersionedTable(spark, f"{target}/phase{phase}/{name}", df.schema)
+        table.commit(run, df)
+        written.append((phase, name, table.current_path()))
 
     save(1, "load_report", loading.load_order_tables(spark, source, f"{target}/phase1/tables"))
     t = loading.read_kept(spark, f"{target}/phase1/tables")

@@ -2,8 +2,9 @@
 
 ``load_order_tables`` reads each table with its fixed schema, sets aside rows
 whose id columns are null (with the reason), drops exact copies, normalises
-the noisy text keys and writes the kept tables.  Writes replace the previous
-output, so loading twice leaves the same tables.
+the noisy text keys and writes the kept tables.  Every table is a versioned
+table: a load commits a new version and readers take the last one, so loading
+twice leaves the same tables, not twice the rows, and nothing is deleted.
 
 ``quarantine_bad_rows`` applies the wider row checks (null keys, scores out
 of range, negative amounts, delivery before purchase) and writes failing rows
@@ -12,14 +13,18 @@ in full to a quarantine table, keeping the passing rows loadable.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.text import norm_category, norm_state, norm_status
-from basketlens.sources.schemas import KEY_COLUMNS, TABLE_NAMES
+from pyspark.sql.types import StringType, StructField, StructType
+
+from basketlens.sources.schemas import KEY_COLUMNS, SCHEMAS, TABLE_NAMES
 from basketlens.sources.tables import Tables, load_tables
+from basketlens.sources.versioned import VersionedTable
 
 # Text columns normalised on load, per table.
 NORMALISED = {
@@ -78,12 +83,30 @@ def load_report(t: Tables) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), [load_counts(n, df) for n, df in t.as_dict().items()])
 
 
+def _with_reason_schema(name: str) -> StructType:
+    return StructType(SCHEMAS[name].fields + [StructField("reason", StringType())])
+
+
+def _run_id() -> str:
+    return f"run-{uuid.uuid4().hex}"
+
+
+def kept_table(spark: SparkSession, target: str, name: str) -> VersionedTable:
+    return VersionedTable(spark, f"{target}/kept/{name}", SCHEMAS[name])
+
+
+def rejected_table(spark: SparkSession, target: str, name: str) -> VersionedTable:
+    return VersionedTable(spark, f"{target}/rejected/{name}", _with_reason_schema(name))
+
+
 def write_loaded(t: Tables, target: str) -> None:
-    """Write kept tables to ``<target>/kept/<table>`` and rejected rows with their
-    reason to ``<target>/rejected/<table>``, replacing earlier output."""
+    """Commit kept tables below ``<target>/kept/<table>`` and rejected rows with
+    their reason below ``<target>/rejected/<table>`` as new versions."""
+    run = _run_id()
     for name, df in t.as_dict().items():
-        kept_rows(name, df).write.mode("overwrite").parquet(f"{target}/kept/{name}")
-        rejected_rows(name, df).write.mode("overwrite").parquet(f"{target}/rejected/{name}")
+        spark = df.sparkSession
+        kept_table(spark, target, name).commit(run, kept_rows(name, df))
+        rejected_table(spark, target, name).commit(run, rejected_rows(name, df))
 
 
 def load_order_tables(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
@@ -96,7 +119,12 @@ def load_order_tables(spark: SparkSession, source: str, target: str, fmt: str =
 
 def read_kept(spark: SparkSession, target: str) -> Tables:
     """The kept tables written by :func:`load_order_tables`."""
-    return Tables(**{name: spark.read.parquet(f"{target}/kept/{name}") for name in TABLE_NAMES})
+    return Tables(**{name: kept_table(spark, target, name).current() for name in TABLE_NAMES})
+
+
+def read_rejected(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The rejected rows of one table from the last load below ``target``."""
+    return rejected_table(spark, target, name).current()
 
 
 def _checks(name: str) -> list[tuple[str, Column]]:
@@ -143,13 +171,23 @@ def quarantine_bad_rows(t: Tables) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def quarantine_table(spark: SparkSession, target: str, name: str) -> VersionedTable:
+    return VersionedTable(spark, f"{target}/quarantine/{name}", _with_reason_schema(name))
+
+
+def passing_table(spark: SparkSession, target: str, name: str) -> VersionedTable:
+    return VersionedTable(spark, f"{target}/passing/{name}", SCHEMAS[name])
+
+
 def write_quarantine(t: Tables, target: str) -> None:
-    """Write failing rows in full with their reason to ``<target>/quarantine/<table>``
-    and passing rows to ``<target>/passing/<table>``, replacing earlier output."""
+    """Commit failing rows in full with their reason below ``<target>/quarantine/<table>``
+    and passing rows below ``<target>/passing/<table>`` as new versions."""
+    run = _run_id()
     for name, df in t.as_dict().items():
+        spark = df.sparkSession
         marked = with_reason(name, df)
-        marked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{target}/quarantine/{name}")
-        marked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{target}/passing/{name}")
+        quarantine_table(spark, target, name).commit(run, marked.where(F.col("reason").isNotNull()))
+        passing_table(spark, target, name).commit(run, marked.where(F.col("reason").isNull()).drop("reason"))
 
 
 def _key_null_sql(name: str) -> str:

@@ -3,13 +3,16 @@
 Each commit writes a complete new version folder and then a small JSON marker
 naming the batch that produced it.  Readers see the last committed version
 only, so a crash mid-write leaves nothing visible; a batch whose marker exists
-is never applied again, which makes replays after a restart no-ops.
+is never applied again, which makes replays after a restart no-ops.  Version
+folders carry a fresh suffix per attempt and are never overwritten or
+removed, so nothing written earlier is deleted.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -57,18 +60,29 @@ class VersionedTable:
             return None
         return self.spark.read.schema(self.schema).parquet(markers[-1]["path"])
 
+    def current_path(self) -> str | None:
+        """Folder of the last committed version."""
+        markers = self.committed()
+        return markers[-1]["path"] if markers else None
+
     def current_or_empty(self) -> DataFrame:
         current = self.current()
         return current if current is not None else self.spark.createDataFrame([], self.schema)
 
-    def commit(self, batch_id: str, df: DataFrame) -> bool:
-        """Write ``df`` as the next version for ``batch_id``; False if already committed."""
+    def commit(self, batch_id: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> bool:
+        """Write ``df`` as the next version for ``batch_id``; False if already committed.
+
+        ``partition_by`` writes one sub-folder per value of those columns.
+        """
         markers = self.committed()
         if any(m["batch"] == batch_id for m in markers):
             return False
         version = (markers[-1]["version"] + 1) if markers else 1
-        path = f"{self.target}/versions/v{version:08d}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
+        path = f"{self.target}/versions/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        writer = df.select(*[f.name for f in self.schema.fields]).write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         fs, jvm = self._hadoop()
         tmp = jvm.org.apache.hadoop.fs.Path(f"{self._progress}/.tmp-v{version:08d}.json")
         final = jvm.org.apache.hadoop.fs.Path(f"{self._progress}/v{version:08d}.json")

@@ -50,5 +50,6 @@ def test_report_has_all_sections(tables, tmp_path):
     report = quality.data_quality_report(tables)
     sections = {r[0] for r in report.select("section").distinct().collect()}
     assert sections == {"null_profile", "order_date_range", "order_status_distribution", "join_integrity"}
-    quality.write_quality_report(report, str(tmp_path / "report"))
-    assert (tmp_path / "report" / "section=join_integrity").is_dir()
+    import os
+    version = quality.write_quality_report(report, str(tmp_path / "report"))
+    assert os.path.isdir(os.path.join(version, "section=join_integrity"))

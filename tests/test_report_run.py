@@ -13,5 +13,5 @@ def test_report_run_writes_all_phases(spark, odd_dir, odd_tables, tmp_path):
     by_name = {r["output"]: r for r in rows}
     assert by_name["load_report"]["rows"] == 5
     assert by_name["priority_actions"]["rows"] <= 20
-    kept = spark.read.parquet(f"{tmp_path}/run/phase5/customer_summary")
+    kept = spark.read.parquet(by_name["customer_summary"]["path"])
     assert kept.count() == spark.table(summary.SUMMARY_VIEW).count() == by_name["customer_summary"]["rows"]

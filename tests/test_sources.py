@@ -30,8 +30,9 @@ def test_load_twice_is_idempotent(spark, odd_dir, tmp_path):
         assert getattr(kept, row["table_name"]).count() == row["rows_kept"]
     statuses = {r[0] for r in kept.purchases.select("order_status").distinct().collect()}
     assert all(s == s.strip().lower() for s in statuses if s is not None)
-    rejected = spark.read.parquet(f"{target}/rejected/customers")
+    rejected = loading.read_rejected(spark, target, "customers")
     assert set(r[0] for r in rejected.select("reason").distinct().collect()) <= {"null_key"}
+    assert len(loading.kept_table(spark, target, "customers").committed()) == 2
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
@@ -44,8 +45,8 @@ def test_quarantine_writes_full_rows(spark, odd_tables, tmp_path):
     target = str(tmp_path / "q")
     loading.write_quarantine(odd_tables, target)
     for name, df in odd_tables.as_dict().items():
-        bad = spark.read.parquet(f"{target}/quarantine/{name}")
-        good = spark.read.parquet(f"{target}/passing/{name}")
+        bad = loading.quarantine_table(spark, target, name).current()
+        good = loading.passing_table(spark, target, name).current()
         assert bad.columns == df.columns + ["reason"]
         assert bad.count() + good.count() == df.count()
 
