@@ -79,3 +79,23 @@ def test_replayed_batch_changes_nothing(spark, odd_tables, tmp_path):
     job.apply_batch(batch, 0)
     job.apply_batch(batch, 1)
     assert sorted(job.result("status_counts").collect()) == once
+
+
+def test_disk_state_only_where_unset(spark):
+    """The RocksDB store is chosen when the session names none, never over a choice."""
+    from basketlens.streaming.sources import DISK_STATE, STATE_PROVIDER, use_disk_state
+
+    before = spark.conf.get(STATE_PROVIDER, None)
+    try:
+        spark.conf.unset(STATE_PROVIDER)
+        use_disk_state(spark)
+        assert spark.conf.get(STATE_PROVIDER) == DISK_STATE
+        chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+        spark.conf.set(STATE_PROVIDER, chosen)
+        use_disk_state(spark)
+        assert spark.conf.get(STATE_PROVIDER) == chosen
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER)
+        else:
+            spark.conf.set(STATE_PROVIDER, before)
