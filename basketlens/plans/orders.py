@@ -36,6 +36,11 @@ def current_orders(purchases: DataFrame) -> DataFrame:
     return latest.withColumn("order_status", norm_status("order_status"))
 
 
+def current_of(t: Tables) -> DataFrame:
+    """The bundle's current orders: the materialised ones when present, else resolved now."""
+    return t.current if t.current is not None else current_orders(t.purchases)
+
+
 def persons(customers: DataFrame) -> DataFrame:
     """Customer records that carry a person: ``customer_id -> customer_unique_id``."""
     return (
@@ -46,7 +51,7 @@ def persons(customers: DataFrame) -> DataFrame:
 
 def delivered_current_orders(t: Tables, status: str = DELIVERED) -> DataFrame:
     """Current orders whose normalised status is ``status`` (no person needed)."""
-    return current_orders(t.purchases).where(F.col("order_status") == F.lit(status))
+    return current_of(t).where(F.col("order_status") == F.lit(status))
 
 
 def attach_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ def delivered_orders_wide(t: Tables, status: str = DELIVERED,
     ``purchased_before`` (a date) keeps only orders placed before that day; the
     current state of each order is still decided over all its exports.
     """
-    return with_person(current_orders(t.purchases), t.customers, status, purchased_before)
+    return with_person(current_of(t), t.customers, status, purchased_before)
 
 
 def delivered_orders(t: Tables, status: str = DELIVERED) -> DataFrame:
@@ -134,7 +139,7 @@ def delivered_order_lines_wide(t: Tables, status: str = DELIVERED,
     Lines meet the orders on the shared order clustering first; only then are
     the joined rows resolved to persons.
     """
-    orders = _of_status(current_orders(t.purchases), status, purchased_before)
+    orders = _of_status(current_of(t), status, purchased_before)
     return attach_person(lines_of(orders, t.purchase_items), t.customers)
 
 
@@ -150,7 +155,7 @@ def delivered_order_totals_wide(t: Tables, status: str = DELIVERED,
                                 purchased_before=None) -> DataFrame:
     """Delivered current orders with a person and at least one line, with the
     order's total value and line count (lines collapse before any join)."""
-    orders = _of_status(current_orders(t.purchases), status, purchased_before)
+    orders = _of_status(current_of(t), status, purchased_before)
     return attach_person(totals_of(orders, t.purchase_items), t.customers)
 
 

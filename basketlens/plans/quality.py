@@ -22,7 +22,7 @@ from basketlens.operators.shares import with_share
 from basketlens.plans.orders import (
     CURRENT_ORDERS_CTE,
     DELIVERED_ORDERS_CTE,
-    current_orders,
+    current_of,
     delivered_orders,
 )
 from basketlens.sources.schemas import SCHEMAS
@@ -67,7 +67,7 @@ def null_profile(t: Tables) -> DataFrame:
 def order_date_range(t: Tables) -> DataFrame:
     """First and last purchase, day span, current orders and distinct customer
     records (records, not persons) over current orders of every status."""
-    return current_orders(t.purchases).agg(
+    return current_of(t).agg(
         F.min("order_purchase_timestamp").alias("earliest_order"),
         F.max("order_purchase_timestamp").alias("latest_order"),
         F.count(F.lit(1)).alias("total_orders"),
@@ -81,14 +81,14 @@ def order_date_range(t: Tables) -> DataFrame:
 
 def order_status_distribution(t: Tables) -> DataFrame:
     """Current orders per normalised status and each status's share."""
-    grouped = current_orders(t.purchases).groupBy("order_status").agg(
+    grouped = current_of(t).groupBy("order_status").agg(
         F.count(F.lit(1)).alias("order_count")
     )
     return with_share(grouped, "order_count", "pct_of_total")
 
 
 def _orphans(t: Tables) -> dict[str, DataFrame]:
-    cur = current_orders(t.purchases).select("order_id", "customer_id")
+    cur = current_of(t).select("order_id", "customer_id")
     lines = exact_distinct(t.purchase_items)
     return {
         JOIN_CHECKS[0]: cur.join(t.customers.select("customer_id"), "customer_id", "left_anti")
@@ -211,7 +211,7 @@ def order_version_audit(t: Tables) -> DataFrame:
 def order_export_lag_report(t: Tables, late_after_days: int = 7) -> DataFrame:
     """Per purchase month: orders, orders exported more than ``late_after_days``
     after their last recorded event, and the greatest lag in whole days."""
-    cur = current_orders(t.purchases).where(F.col("order_purchase_timestamp").isNotNull())
+    cur = current_of(t).where(F.col("order_purchase_timestamp").isNotNull())
     last_event = F.greatest("order_purchase_timestamp", "order_approved_at",
                             "order_delivered_carrier_date", "order_delivered_customer_date")
     lag_us = F.timestamp_diff("MICROSECOND", last_event, F.col("exported_at"))

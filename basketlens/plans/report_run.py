@@ -7,7 +7,10 @@
    delivery delay against churn;
 5. output: the customer summary published and the priority table read from it.
 
-Phases 2 to 5 read the kept tables of phase 1.  Every output is committed as a
+Phases 2 to 5 read the kept tables of phase 1.  Phase 1 also writes the
+current orders (the latest export per order) once, so the later phases read
+them instead of each resolving order versions with its own shuffle of all
+exports.  Every output is committed as a
 new version of a versioned table below ``target`` (earlier runs stay in place),
 and the run returns one row per output with its row count and location.
 """
@@ -20,6 +23,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.plans import behaviour, churn, quality, rfm, summary
+from basketlens.plans.orders import current_orders
 from basketlens.sources import loading
 from basketlens.sources.versioned import VersionedTable
 
@@ -38,6 +42,8 @@ def run_retention_report(spark: SparkSession, source: str, target: str, as_of: d
 
     save(1, "load_report", loading.load_order_tables(spark, source, f"{target}/phase1/tables"))
     t = loading.read_kept(spark, f"{target}/phase1/tables")
+    save(1, "current_orders", current_orders(t.purchases))
+    t = t.replace(current=spark.read.parquet(written[-1][2]))
     save(2, "data_quality_report", quality.data_quality_report(t))
     save(3, "customer_lifetime_metrics", behaviour.customer_lifetime_metrics(t))
     save(3, "purchase_interval_stats", behaviour.purchase_interval_stats(t))

@@ -19,7 +19,7 @@ from basketlens.functions.rounding import sql_half_up_ratio as _r
 from basketlens.plans.churn import delivery_delta
 from basketlens.plans.orders import (
     DELIVERED_ORDERS_CTE,
-    current_orders,
+    current_of,
     order_lines,
     review_rows,
     with_person,
@@ -31,7 +31,7 @@ MONEY = DecimalType(38, 2)
 
 def seller_scorecard(t: Tables) -> DataFrame:
     """Lines, revenue, buyers, orders, late share and mean review score per seller."""
-    orders = with_person(current_orders(t.purchases), t.customers).withColumn(
+    orders = with_person(current_of(t), t.customers).withColumn(
         "_late", F.when(F.col("order_delivered_customer_date").isNotNull()
                         & F.col("order_estimated_delivery_date").isNotNull(),
                         (delivery_delta() > 0).cast("int")))

@@ -11,19 +11,27 @@ from basketlens.sources.schemas import SCHEMAS, TABLE_NAMES
 
 @dataclass(frozen=True)
 class Tables:
-    """The exported tables an analysis works on, as DataFrames."""
+    """The exported tables an analysis works on, as DataFrames.
+
+    ``current`` optionally holds the current orders of ``purchases`` (the latest
+    export per order, status normalised) already written out, so that a run of
+    several analyses resolves order versions once instead of in every plan.
+    """
 
     customers: DataFrame
     purchases: DataFrame
     purchase_items: DataFrame
     reviews: DataFrame
     products: DataFrame
+    current: DataFrame | None = None
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}
 
     def replace(self, **frames: DataFrame) -> "Tables":
+        """A bundle with some frames swapped; new purchases drop a stale ``current``."""
         merged = self.as_dict()
+        merged["current"] = None if "purchases" in frames else self.current
         merged.update(frames)
         return Tables(**merged)
 
