@@ -290,6 +290,11 @@ def data_quality_report(spark: SparkSession, source: str, target: str | None = N
 
 # Trends and revenue --------------------------------------------------------
 
+def state_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Delivered orders, buyers and revenue per customer state and purchase month."""
+    return trends.state_revenue_trend(tables(spark, source))
+
+
 def monthly_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
     """Delivered orders, buyers and revenue per month."""
     return trends.monthly_revenue_trend(tables(spark, source))

@@ -33,6 +33,7 @@ from basketlens.plans.orders import (
     delivered_orders,
     order_lines,
     review_rows,
+    totals_of,
 )
 from basketlens.plans.rfm import RFM_SEGMENTS_SQL, RFM_SCORES_CTE, RFM_VALUES_CTE, _DECORATED, _labels
 from basketlens.plans.rfm import rfm_segments, rfm_values
@@ -73,6 +74,29 @@ def monthly_revenue_trend(t: Tables) -> DataFrame:
     )
 
 
+def state_revenue_trend(t: Tables) -> DataFrame:
+    """Per customer state and purchase month: delivered orders with lines,
+    distinct buyers and revenue, to show where growth and churn concentrate.
+
+    The state is the one on the order's own customer record (trimmed and
+    upper-cased; a missing state is its own group).  Lines collapse to order
+    totals on the order clustering, and each order meets the customer table in
+    a single join that brings both the person and the state.
+    """
+    orders = delivered_current_orders(t).where(F.col("order_purchase_timestamp").isNotNull())
+    records = t.customers.where(F.col(PERSON).isNotNull()).select(
+        "customer_id", PERSON, norm_state("customer_state").alias("customer_state")
+    )
+    per_order = totals_of(orders, t.purchase_items).join(records, "customer_id", "inner").select(
+        "customer_state", _month().alias("month"), PERSON, "order_total"
+    )
+    return per_order.groupBy("customer_state", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct(PERSON).alias("customers"),
+        F.sum("order_total").cast(MONEY).alias("revenue"),
+    )
+
+
 def weekly_active_buyers(t: Tables) -> DataFrame:
     """Distinct persons placing a delivered order per week (weeks start on Monday)."""
     return (
@@ -328,6 +352,18 @@ SELECT month, count(*) AS orders, count(DISTINCT customer_unique_id) AS customer
        CAST(sum(v) AS DECIMAL(38,2)) AS revenue
 FROM po GROUP BY month"""
 
+STATE_REVENUE_TREND_SQL = "WITH " + DELIVERED_LINES_CTE + """,
+po AS (
+    SELECT upper(trim(c.customer_state)) AS customer_state,
+           date_trunc('month', dl.order_purchase_timestamp)::DATE AS month,
+           dl.order_id, dl.customer_unique_id, sum(dl.order_value) AS v
+    FROM dl JOIN customers c ON c.customer_id = dl.customer_id
+    WHERE dl.order_purchase_timestamp IS NOT NULL GROUP BY 1, 2, 3, 4
+)
+SELECT customer_state, month, count(*) AS orders, count(DISTINCT customer_unique_id) AS customers,
+       CAST(sum(v) AS DECIMAL(38,2)) AS revenue
+FROM po GROUP BY customer_state, month"""
+
 WEEKLY_ACTIVE_BUYERS_SQL = "WITH " + DELIVERED_ORDERS_CTE + """
 SELECT date_trunc('week', order_purchase_timestamp)::DATE AS week_start,
        count(DISTINCT customer_unique_id) AS active_customers, count(*) AS orders

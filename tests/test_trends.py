@@ -17,6 +17,7 @@ def sql(text: str) -> str:
 
 PLAIN = [
     ("monthly_revenue_trend", trends.MONTHLY_REVENUE_TREND_SQL),
+    ("state_revenue_trend", trends.STATE_REVENUE_TREND_SQL),
     ("weekly_active_buyers", trends.WEEKLY_ACTIVE_BUYERS_SQL),
     ("cohort_retention", trends.COHORT_RETENTION_SQL),
     ("delivery_time_by_month", trends.DELIVERY_TIME_BY_MONTH_SQL),
