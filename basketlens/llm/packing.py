@@ -25,6 +25,7 @@ from basketlens.llm.corpus import Memo, documents, rows_in
 
 WINDOW = 2048
 END_ID = 1
+MOST_OPEN = 4096        # open windows of a task; beyond it, they fill one another
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -113,29 +114,38 @@ class Windows:
         else:
             self.count[level + size] += 1
             self.open.setdefault(level + size, []).append(pieces)
+            if self.count.sum() > MOST_OPEN:
+                yield from self.close()
 
     def close(self) -> Iterator[tuple]:
-        """Fill the windows still open from one another, cutting documents where one ends."""
-        pieces, room = [], self.window
-        for level in sorted(self.open, reverse=True):
-            for doc_id, start, ids, total in (p for w in self.open[level] for p in w):
-                while ids:
-                    part, ids = ids[:4 * room], ids[4 * room:]
-                    pieces.append((doc_id, start, part, total))
-                    start += len(part) // 4
-                    room -= len(part) // 4
-                    if not room:
-                        yield from self._emit(pieces)
-                        pieces, room = [], self.window
-        if pieces:
+        """Fill the windows still open from one another, cutting documents where one ends.
+
+        What is left at last goes to sequences of falling powers of two, which need no padding.
+        """
+        rest = [p for level in sorted(self.open, reverse=True) for w in self.open[level] for p in w]
+        self.count[:], self.open = 0, {}
+        tokens = sum(len(ids) for _, _, ids, _ in rest) // 4
+        sizes = [self.window] * (tokens // self.window)
+        tail = tokens % self.window
+        sizes += [1 << bit for bit in reversed(range(tail.bit_length())) if tail >> bit & 1]
+        rest.reverse()
+        for size in sizes:
+            pieces, room = [], size
+            while room:
+                doc_id, start, ids, total = rest.pop()
+                part, ids = ids[:4 * room], ids[4 * room:]
+                pieces.append((doc_id, start, part, total))
+                room -= len(part) // 4
+                if ids:
+                    rest.append((doc_id, start + len(part) // 4, ids, total))
             yield from self._emit(pieces)
 
 
 def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """One row per piece of a document, with the sequence and the offset it goes to.
 
-    Every task packs the documents it reads, so nothing is shuffled and at most
-    one sequence a task is left partly filled.  A null or empty text is a
+    Every task packs the documents it reads, so nothing is shuffled.  All sequences
+    are full, except that a task may end with some whose length is a power of two.  A null or empty text is a
     document of just the end id; repeated rows are packed once each; a null
     ``doc_id`` stays null; no documents give no rows.  Columns other than
     ``doc_id`` and ``text`` are ignored.
