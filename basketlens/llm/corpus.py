@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,49 @@ def rows_in(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.R
             yield batch.slice(start, rows)
 
 
+def grouped(rows: DataFrame, keys: list[str], each: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``each`` of all rows that agree in the number columns ``keys``.
+
+    Many small groups share a task and reach it as sorted Arrow batches, which costs
+    far less than one call of Spark's grouped functions for each.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for batch in batches:
+            table = pa.table(batch)
+            if not table.num_rows:
+                continue
+            change = np.zeros(table.num_rows, bool)
+            for key in keys:
+                values = table[key].to_numpy()
+                change[1:] |= values[1:] != values[:-1]
+                change[0] |= bool(held) and held[-1][key][-1].as_py() != values[0]
+            edges = np.flatnonzero(change)
+            at = 0
+            for edge in edges:
+                group = [*held, table.slice(at, edge - at)]
+                held, at = [], edge
+                yield from each(pa.concat_tables(group) if len(group) > 1 else group[0])
+            held.append(table.slice(at))
+        if held:
+            yield from each(pa.concat_tables(held))
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
+def in_blocks(rows: DataFrame, key: str, item: str, count: str, most: int = 4096) -> DataFrame:
+    """``rows`` with a number ``part``: any two rows of a key meet in one of its parts.
+
+    A key with up to ``most`` rows, as the column ``count`` tells, has one part.  The
+    rows of a larger one are dealt into blocks, and each pair of blocks is a part.
+    """
+    blocks = F.ceil(F.col(count) / most)
+    own = F.pmod(F.xxhash64(item), blocks)
+    parts = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: (
+        F.least(own, other) * blocks + F.greatest(own, other)))
+    return rows.withColumn("part", F.explode(parts))
+
+
 class Memo(dict):
     """A cache that computes missing values and holds a bounded number of them.
 
