@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.session import materialize
+from basketlens.llm.corpus import stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def components(edges: DataFrame) -> DataFrame:
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         down = large.union(least.where("m < a")).distinct()
         small = down.groupBy("a").agg(F.min("b").alias("m"))
-        edges = materialize(
+        edges = stored(
             down.join(small, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
             .union(small).where("a <> b").distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 31))).first()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.session import ensure_checkpoint_dir
+
 # White space that separates words; every other character belongs to a word.
 WORD_SPACE = "[\\x20\\x09-\\x0D]+"
 
@@ -36,11 +39,24 @@ def rows_in(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.R
             yield batch.slice(start, rows)
 
 
-def grouped(rows: DataFrame, keys: list[str], each: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written once to a new folder beside the session's checkpoints, and read from there.
+
+    Later stages then neither repeat the work nor depend on executors that may be lost.
+    """
+    spark = rows.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def grouped(rows: DataFrame, keys: list[str], each: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str,
+            least: int = 1) -> DataFrame:
     """``each`` of all rows that agree in the number columns ``keys``.
 
     Many small groups share a task and reach it as sorted Arrow batches, which costs
-    far less than one call of Spark's grouped functions for each.
+    far less than one call of Spark's grouped functions for each.  With ``least``,
+    whole groups are joined until they have so many rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
@@ -53,12 +69,11 @@ def grouped(rows: DataFrame, keys: list[str], each: Callable[[pa.Table], Iterato
                 values = table[key].to_numpy()
                 change[1:] |= values[1:] != values[:-1]
                 change[0] |= bool(held) and held[-1][key][-1].as_py() != values[0]
-            edges = np.flatnonzero(change)
-            at = 0
-            for edge in edges:
-                group = [*held, table.slice(at, edge - at)]
-                held, at = [], edge
-                yield from each(pa.concat_tables(group) if len(group) > 1 else group[0])
+            at, size = 0, sum(h.num_rows for h in held)
+            for edge in np.flatnonzero(change).tolist():
+                if size + edge - at >= least:
+                    yield from each(pa.concat_tables([*held, table.slice(at, edge - at)]))
+                    held, at, size = [], edge, 0
             held.append(table.slice(at))
         if held:
             yield from each(pa.concat_tables(held))

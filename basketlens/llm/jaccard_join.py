@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.components import components
-from basketlens.llm.corpus import documents, grouped, in_blocks, rows_in
+from basketlens.llm.corpus import documents, grouped, in_blocks, rows_in, stored
 from basketlens.llm.hashing import scramble, shingles
-from basketlens.session import materialize
 
 SHINGLE = 5                 # words
 SIMILAR = 0.75              # least similarity of linked documents
@@ -150,10 +149,10 @@ def classes(docs: DataFrame) -> DataFrame:
     none.  Documents with equal sets share a component and are compared once.  No
     documents give no rows; other columns are ignored.
     """
-    every = materialize(profiles(docs))
+    every = stored(profiles(docs))
     digest = ["n_shingles", "low", "high"]
     alike = every.where("n_shingles > 0").groupBy(*digest)
-    first = materialize(alike.agg(F.min("doc_id").alias("same")))
+    first = stored(alike.agg(F.min("doc_id").alias("same")))
     distinct = every.join(first.select(F.col("same").alias("doc_id")), "doc_id", "left_semi")
 
     members = distinct.select("doc_id", F.explode("keys").alias("key"))
