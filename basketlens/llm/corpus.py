@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.session import ensure_checkpoint_dir
+from basketlens.session import ensure_checkpoint_dir, shuffle_partitions
 
 # White space that separates words; every other character belongs to a word.
 WORD_SPACE = "[\\x20\\x09-\\x0D]+"
@@ -78,7 +78,9 @@ def grouped(rows: DataFrame, keys: list[str], each: Callable[[pa.Table], Iterato
         if held:
             yield from each(pa.concat_tables(held))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    # a fixed number of partitions, as the work is far greater than the size tells
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
 def in_blocks(rows: DataFrame, key: str, item: str, count: str, most: int = 4096) -> DataFrame:

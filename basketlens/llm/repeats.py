@@ -3,9 +3,9 @@
 Strings of the given length that are equal contain the same anchor, so texts are
 cut into overlapping stretches by anchor.  Stretches that are equal as a whole
 are repeats.  Those that share only the anchor meet in one task, whose bytes form
-a Burrows-Wheeler transform.  Starting from the empty string, each step extends
-all intervals of equal prefixes by one byte to the left; after as many steps as
-the least length, an interval of two or more is a repeat.
+a Burrows-Wheeler transform.  From the prefixes that sorting has compared anyway,
+each step extends all intervals of equal prefixes by one byte to the left; at the
+least length, an interval of two or more is a repeat.
 """
 
 from __future__ import annotations
@@ -50,34 +50,39 @@ def anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return anchor, starts, ends, slice_hashes(sums, starts, ends)
 
 
-def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Starts of the rotations of an array of symbols up to 256, in sorted order."""
+def suffix_order(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Starts of the rotations of an array of symbols up to 256, in sorted order.
+
+    Each pass doubles the prefix that is sorted by.  Also returned are the intervals of
+    the longest such prefix within ``length``, as marks where they begin, and its size.
+    """
     n = len(symbols)
     rank = np.zeros(n, np.int64)
     for i in range(7):
         rank = rank << 9 | np.roll(symbols, -i)
-    step = 7
+    step, known, edge = 7, 0, np.zeros(n, bool)
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         ranked = rank[order]
-        place = np.cumsum(np.append(False, ranked[1:] != ranked[:-1]))
-        if place[-1] == n - 1 or step >= n:
-            return order
+        new = np.append(True, ranked[1:] != ranked[:-1])
+        if step <= length:
+            known, edge = step, new
+        place = np.cumsum(new)
+        if place[-1] == n or step >= n:
+            return order, edge, known
         rank = np.empty(n, np.int64)
         rank[order] = place
-        rank = rank * n + np.roll(rank, -step)
+        rank = rank * (n + 1) + np.roll(rank, -step)
         step *= 2
 
 
 def repeated_starts(symbols: np.ndarray, length: int) -> np.ndarray:
     """Whether the string of ``length`` symbols that starts at each place starts elsewhere too."""
-    order = suffix_order(symbols)
+    order, edge, known = suffix_order(symbols, length)
     first, before = symbols[order], symbols[order - 1]
     back = np.argsort(before, kind="stable").astype(np.int32)   # where each rotation's second symbol stands
     new_symbol = first[1:] != first[:-1]
-    edge = np.zeros(len(symbols), bool)         # whether a new interval begins
-    edge[0] = True
-    for _ in range(length):
+    for _ in range(length - known):
         interval = np.cumsum(edge, dtype=np.int32)[back]
         np.not_equal(interval[1:], interval[:-1], out=edge[1:])
         edge[1:] |= new_symbol
