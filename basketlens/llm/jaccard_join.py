@@ -171,6 +171,12 @@ def classes(docs: DataFrame) -> DataFrame:
         .select("doc_id", "n_shingles", F.coalesce("component", "same").alias("component_id")))
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One document of each class, that with the smallest ``doc_id``; rows without an id all stay."""
+    gone = classes(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
     """Classes of near-duplicate documents."""
     return classes(documents(spark, source))
