@@ -128,11 +128,10 @@ def priority_actions(spark: SparkSession, source: str, as_of: date = REPORT_DATE
 
 def retention_campaign_lists(spark: SparkSession, source: str, as_of: date = REPORT_DATE,
                              target: str | None = None) -> DataFrame:
-    """Campaign target lists from the published summary; written below ``target`` if given."""
+    """Campaign target lists from the published summary, written below ``target`` in one folder each."""
     customer_summary(spark, source, as_of)
     lists = summary.retention_campaign_lists(summary.read_summary(spark))
-    if target is not None:
-        summary.write_campaign_lists(lists, target)
+    summary.write_campaign_lists(lists, target or _job_folder(spark, "campaigns", source))
     return lists
 
 
@@ -281,10 +280,9 @@ def order_export_lag_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The whole exploration phase as one report; written below ``target`` if given."""
+    """The whole exploration phase as one report, written below ``target``."""
     report = quality.data_quality_report(tables(spark, source))
-    if target is not None:
-        quality.write_quality_report(report, target)
+    quality.write_quality_report(report, target or _job_folder(spark, "quality", source))
     return report
 
 

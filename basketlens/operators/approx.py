@@ -26,11 +26,17 @@ def approx_quantiles(col: str, probabilities: Sequence[float], accuracy: int = 1
     return F.percentile_approx(col, list(probabilities), accuracy)
 
 
-def heavy_hitters(df: DataFrame, key: str, k: int, count_col: str = "count") -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, k: int, count_col: str = "count",
+                  least_share: float = 0.0) -> DataFrame:
     """The ``k`` keys with the most rows, with their counts, ties by key.
 
+    Keys with less than ``least_share`` of all rows are left out.
+
     The per-key count combines map-side (a hot key is a partial count per
     task); the top-k keeps at most ``k`` rows per partition.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
+    if least_share:
+        total = counts.agg(F.sum(count_col).alias("_total"))      # one row
+        counts = counts.join(F.broadcast(total), F.col(count_col) >= least_share * F.col("_total")).drop("_total")
     return counts.orderBy(F.col(count_col).desc(), F.col(key).asc()).limit(k)

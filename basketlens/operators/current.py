@@ -32,6 +32,18 @@ def latest_version(df: DataFrame, key: Sequence[str] | str, version_col: str,
     )
 
 
+def once_per_key(df: DataFrame, *keys: str) -> DataFrame:
+    """One row per key of a table whose rows with equal keys are copies.
+
+    Only the key and the columns that are used later are read and moved.
+    """
+    return df.dropDuplicates(list(keys))
+
+
+LINE_KEY = ("order_id", "order_item_id")
+EXPORT_KEY = ("order_id", "exported_at")
+
+
 def exact_distinct(df: DataFrame) -> DataFrame:
     """Rows with exact copies kept once (all columns compared)."""
     return df.dropDuplicates()

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from basketlens.session import local_order_max_rows, materialize, shuffle_partitions
+from basketlens.session import materialize, shuffle_partitions
 
 
 def _walk(bounds: list, edges: dict[int, int], carry: Sequence[str]) -> list[tuple]:
@@ -48,35 +48,17 @@ def _walk(bounds: list, edges: dict[int, int], carry: Sequence[str]) -> list[tup
     return out
 
 
-def _window_sequence(df: DataFrame, group: str, order: list[str], carry: Sequence[str],
-                     seq_col: str) -> DataFrame:
-    w = Window.partitionBy(group).orderBy(*order)
-    out = df.withColumn(seq_col, F.row_number().over(w))
-    for c in carry:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-    return out
-
-
 def sequence_within_groups(df: DataFrame, group: str, order: Sequence[str],
                            carry: Sequence[str] = (), seq_col: str = "seq",
-                           method: str = "auto",
                            partitions: int | None = None) -> DataFrame:
     """Add ``seq_col`` (1-based position within ``group`` by ``order``) and
     ``prev_<c>`` (the previous row's ``c`` in the group, null for the first) for
     every ``c`` in ``carry``.
 
-    ``group`` plus ``order`` must identify a row.  ``method="window"`` is the
-    plain per-group window; ``auto`` uses it only when the input has at most
-    ``basketlens.localOrder.maxRows`` rows, so that no group can outgrow a task.
+    ``group`` plus ``order`` must identify a row.
     """
     order = list(order)
-    if method == "window":
-        return _window_sequence(df, group, order, carry, seq_col)
     spark = df.sparkSession
-    if method == "auto":
-        df = materialize(df)
-        if df.count() <= local_order_max_rows(spark):
-            return _window_sequence(df, group, order, carry, seq_col)
     keys = [group, *order]
     parts = partitions or shuffle_partitions(spark)
     ranged = materialize(

@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 
 from basketlens.session import (
     ensure_checkpoint_dir,
-    local_order_max_rows,
     materialize,
     shuffle_partitions,
 )
@@ -132,39 +131,20 @@ def row_after(keys: list[Column], cut: tuple) -> Column:
     return _after(keys, cut)
 
 
-def _window_tiles(df: DataFrame, orderings: Mapping[str, tuple[str, bool]], tie_break: str,
-                  tiles: int) -> DataFrame:
-    out = df
-    for name, (measure, descending) in orderings.items():
-        order = (F.col(measure).desc_nulls_last() if descending
-                 else F.col(measure).asc_nulls_first())
-        w = Window.orderBy(order, F.col(tie_break).asc())
-        out = out.withColumn(name, F.ntile(tiles).over(w))
-    return out
-
-
 def exact_tiles(df: DataFrame, orderings: Mapping[str, tuple[str, bool]], tie_break: str,
-                tiles: int = 5, method: str = "auto",
+                tiles: int = 5,
                 partitions: int | None = None) -> DataFrame:
     """Add one tile column (1 .. ``tiles``) per ordering.
 
     ``orderings`` maps an output column to ``(measure, descending)``; ties are
     broken by ascending ``tie_break``, which must be unique and non-null.
 
-    ``method``: ``distributed`` always uses the selection above; ``window`` the
-    built-in single-task ``ntile`` (small inputs, and as a comparator);
-    ``auto`` materialises the input, counts it and uses the single task only
-    when the count is within ``basketlens.localOrder.maxRows``.  The input is
-    written once to the checkpoint folder and read per ordering; the
-    distributed method runs small jobs while the plan is built.
+    The input is written once to the checkpoint folder and read per ordering;
+    small jobs run while the plan is built.
     """
-    if method == "window":
-        return _window_tiles(df, orderings, tie_break, tiles)
     spark = df.sparkSession
     base = materialize(df)
     n = base.count()
-    if method == "auto" and n <= local_order_max_rows(spark):
-        return _window_tiles(base, orderings, tie_break, tiles)
     ranks = tile_ends(n, tiles)
     parts = partitions or max(1, shuffle_partitions(spark))
     out = base

@@ -59,7 +59,7 @@ def top_customers_by_spend(t: Tables, limit: int | None = 20) -> DataFrame:
                  [F.col("total_spend").desc_nulls_last(), F.col(PERSON).asc()])
 
 
-def purchase_intervals(t: Tables, method: str = "auto") -> DataFrame:
+def purchase_intervals(t: Tables) -> DataFrame:
     """Each repeat order of a person: its number, the previous order's time and
     the calendar days since it (0 for same-day orders).
 
@@ -73,7 +73,7 @@ def purchase_intervals(t: Tables, method: str = "auto") -> DataFrame:
     )
     seq = sequence_within_groups(
         dated, PERSON, ["order_purchase_timestamp", "order_id"],
-        carry=["order_purchase_timestamp"], seq_col="order_rank", method=method,
+        carry=["order_purchase_timestamp"], seq_col="order_rank",
     )
     return seq.where(F.col("order_rank") >= 2).select(
         PERSON, "order_id", "order_rank",
@@ -101,9 +101,9 @@ def interval_stats(intervals: DataFrame) -> DataFrame:
     )
 
 
-def purchase_interval_stats(t: Tables, method: str = "auto") -> DataFrame:
+def purchase_interval_stats(t: Tables) -> DataFrame:
     """Per repeat buyer: number of gaps between orders and their mean, least and greatest."""
-    return interval_stats(purchase_intervals(t, method))
+    return interval_stats(purchase_intervals(t))
 
 
 def top_repeat_buyers(t: Tables, limit: int | None = 20) -> DataFrame:

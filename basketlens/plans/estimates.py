@@ -50,12 +50,13 @@ def approx_monetary_cutoffs(t: Tables, as_of: date, accuracy: int = 10_000) -> D
     )
 
 
-def approx_top_products(t: Tables, k: int = 20) -> DataFrame:
-    """The most-sold products by delivered line count (up to ``k``)."""
+def approx_top_products(t: Tables, k: int = 20, least_share: float = 0.005) -> DataFrame:
+    """The most-sold products by delivered line count: up to ``k``, each with at least
+    ``least_share`` of all such lines."""
     lines = delivered_current_orders(t).select("order_id").join(
         order_lines(t.purchase_items).select("order_id", "product_id"), "order_id"
     )
-    return heavy_hitters(lines, "product_id", k, "approx_lines")
+    return heavy_hitters(lines, "product_id", k, "approx_lines", least_share)
 
 
 def approx_delivery_delay_percentiles(t: Tables, accuracy: int = 10_000) -> DataFrame:

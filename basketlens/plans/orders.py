@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from basketlens.functions.text import norm_status
-from basketlens.operators.current import distinct_by_digest, exact_distinct, latest_version
+from basketlens.operators.current import LINE_KEY, distinct_by_digest, latest_version, once_per_key
 from basketlens.sources.tables import Tables
 
 DELIVERED = "delivered"
@@ -106,7 +106,7 @@ def order_lines(purchase_items: DataFrame) -> DataFrame:
     order, so the copy removal and the join with current orders (which are
     clustered by order too) need no further shuffle.
     """
-    lines = exact_distinct(purchase_items.repartition("order_id"))
+    lines = once_per_key(purchase_items.repartition("order_id"), *LINE_KEY)
     return lines.withColumn(
         "order_value", (F.col("price") + F.col("freight_value")).cast(LINE_VALUE)
     )

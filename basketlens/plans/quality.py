@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from basketlens.functions.rounding import half_up_percent
 from basketlens.functions.rounding import sql_half_up_ratio as _r
 from basketlens.functions.text import norm_category, norm_status
-from basketlens.operators.current import exact_distinct
+from basketlens.operators.current import EXPORT_KEY, LINE_KEY, once_per_key
 from basketlens.operators.shares import with_share
 from basketlens.plans.orders import (
     CURRENT_ORDERS_CTE,
@@ -89,7 +89,7 @@ def order_status_distribution(t: Tables) -> DataFrame:
 
 def _orphans(t: Tables) -> dict[str, DataFrame]:
     cur = current_of(t).select("order_id", "customer_id")
-    lines = exact_distinct(t.purchase_items)
+    lines = once_per_key(t.purchase_items, *LINE_KEY)
     return {
         JOIN_CHECKS[0]: cur.join(t.customers.select("customer_id"), "customer_id", "left_anti")
         .select(F.col("order_id").alias("record_id"), F.lit(None).cast("int").alias("line_number"),
@@ -196,7 +196,7 @@ def category_spelling_variants(t: Tables) -> DataFrame:
 def order_version_audit(t: Tables) -> DataFrame:
     """Orders exported more than once in different rows: versions, first and
     current export time and status (exact copies count once)."""
-    rows = exact_distinct(t.purchases).withColumn("_status", norm_status("order_status"))
+    rows = once_per_key(t.purchases, *EXPORT_KEY).withColumn("_status", norm_status("order_status"))
     return (
         rows.groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("versions"),

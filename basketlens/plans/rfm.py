@@ -70,19 +70,19 @@ def rfm_values(t: Tables, as_of: date, purchased_before: date | None = None) ->
     return rfm_from_days(daily, as_of)
 
 
-def score(values: DataFrame, method: str = "auto") -> DataFrame:
+def score(values: DataFrame) -> DataFrame:
     """Add r, f and m quintile scores and the three-digit code to RFM values."""
-    scored = exact_tiles(values, RFM_ORDERINGS, tie_break=PERSON, tiles=5, method=method)
+    scored = exact_tiles(values, RFM_ORDERINGS, tie_break=PERSON, tiles=5)
     return scored.withColumn(
         "rfm_combined",
         F.concat(*[F.col(c).cast("string") for c in ("r_score", "f_score", "m_score")]),
     )
 
 
-def rfm_scores(t: Tables, as_of: date, method: str = "auto",
+def rfm_scores(t: Tables, as_of: date,
                purchased_before: date | None = None) -> DataFrame:
     """Every person scored 1 to 5 on recency, frequency and monetary value."""
-    return score(rfm_values(t, as_of, purchased_before), method).select(
+    return score(rfm_values(t, as_of, purchased_before)).select(
         PERSON, "recency_days", "frequency", "monetary",
         "r_score", "f_score", "m_score", "rfm_combined",
     )

@@ -211,11 +211,11 @@ def order_value_distribution(t: Tables) -> DataFrame:
     return with_share(grouped, "orders", "pct_of_orders")
 
 
-def order_value_quintiles(t: Tables, method: str = "auto") -> DataFrame:
+def order_value_quintiles(t: Tables) -> DataFrame:
     """Delivered orders in five exact equal-count tiles by value (null lowest,
     ties by order id)."""
     return exact_tiles(delivered_order_values(t), {"value_quintile": ("order_value", False)},
-                       tie_break="order_id", tiles=5, method=method)
+                       tie_break="order_id", tiles=5)
 
 
 def _categorised_lines(t: Tables, person: bool) -> DataFrame:

@@ -69,13 +69,3 @@ def materialize(df: DataFrame) -> DataFrame:
     finally:
         held.unpersist()
 
-
-# Inputs up to this many rows may be ordered in a single task (a size-checked
-# fallback, like a broadcast threshold); larger inputs use distributed plans.
-LOCAL_ORDER_MAX_ROWS_CONF = "basketlens.localOrder.maxRows"
-LOCAL_ORDER_MAX_ROWS = 100_000
-
-
-def local_order_max_rows(spark: SparkSession) -> int:
-    """The row bound under which a whole-table ordering may run in one task."""
-    return int(spark.conf.get(LOCAL_ORDER_MAX_ROWS_CONF, str(LOCAL_ORDER_MAX_ROWS)))

@@ -53,6 +53,11 @@ class VersionedTable:
     def applied(self, batch_id: str) -> bool:
         return any(m["batch"] == batch_id for m in self.committed())
 
+    def version_of(self, batch_id: str) -> DataFrame:
+        """The version that a committed batch wrote."""
+        path = next(m["path"] for m in self.committed() if m["batch"] == batch_id)
+        return self.spark.read.schema(self.schema).parquet(path)
+
     def current(self) -> DataFrame | None:
         """The last committed version, or None before the first commit."""
         markers = self.committed()
@@ -91,5 +96,6 @@ class VersionedTable:
             out.write(bytearray(json.dumps({"version": version, "batch": batch_id, "path": path}).encode("utf-8")))
         finally:
             out.close()
-        fs.rename(tmp, final)
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not commit version {version} of {self.target}")
         return True

@@ -106,9 +106,6 @@ class SummaryRefresh:
                 fresh = person_delivery_aggregates(totals_of(mine, self.static.purchase_items))
                 kept = self.sums.current_or_empty().join(touched, "customer_unique_id", "left_anti")
                 self.sums.commit(batch_id, kept.unionByName(fresh))
-            if not self.summary.applied(batch_id):
-                values = values_from_aggregates(self.sums.current(), self.as_of)
-                self.summary.commit(batch_id, summary_from_values(values).select(*SUMMARY_COLUMNS))
             self.current.table.commit(batch_id, merged)
             merged.unpersist()
         finally:
@@ -116,8 +113,16 @@ class SummaryRefresh:
         return True
 
     def publish(self) -> DataFrame:
-        """Point the summary view at the last committed version and return it."""
-        published = self.summary.current_or_empty()
+        """Point the summary view at the summary of all applied batches as of the date, and return it."""
+        batches = self.current.table.committed()
+        if batches:
+            name = f"{batches[-1]['version']}@{self.as_of.isoformat()}"
+            if not self.summary.applied(name):
+                values = values_from_aggregates(self.sums.current(), self.as_of)
+                self.summary.commit(name, summary_from_values(values).select(*SUMMARY_COLUMNS))
+            published = self.summary.version_of(name)
+        else:
+            published = self.summary.current_or_empty()
         published.createOrReplaceTempView(self.view)
         return self.spark.table(self.view)
 

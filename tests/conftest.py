@@ -37,8 +37,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.showConsoleProgress", "false")
-        # every whole-table ordering takes the distributed path in tests
-        .config("basketlens.localOrder.maxRows", "0")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

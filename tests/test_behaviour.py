@@ -23,12 +23,6 @@ def test_intervals(which, tables, odd_tables, duck, duck_odd):
     assert_same_rows(behaviour.top_repeat_buyers(t), con, behaviour.TOP_REPEAT_BUYERS_SQL, ordered=True)
 
 
-def test_intervals_same_either_way(tables):
-    a = behaviour.purchase_intervals(tables, method="window")
-    b = behaviour.purchase_intervals(tables, method="distributed")
-    assert sorted(a.collect()) == sorted(b.collect())
-
-
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_reviews(which, tables, odd_tables, duck, duck_odd):
     t, con = (tables, duck) if which == "sf" else (odd_tables, duck_odd)

@@ -86,7 +86,7 @@ def test_rfm_values_scores_and_segments(edge):
     values = by_person(rfm.rfm_values(edge, AS_OF), "frequency", "monetary")
     assert values == {"A": (2, Decimal("88.00")), "B": (1, Decimal("44.00")), "C": (1, Decimal("55.00")),
                       "D": (1, Decimal("66.00")), "E": (1, Decimal("77.00"))}
-    codes = by_person(rfm.rfm_scores(edge, AS_OF, method="distributed"), "rfm_combined")
+    codes = by_person(rfm.rfm_scores(edge, AS_OF), "rfm_combined")
     assert {k: v[0] for k, v in codes.items()} == {"A": "555", "B": "311", "C": "222", "D": "133", "E": "444"}
     segments = by_person(rfm.rfm_segments(edge, AS_OF), "segment")
     assert {k: v[0] for k, v in segments.items()} == {
@@ -96,7 +96,7 @@ def test_rfm_values_scores_and_segments(edge):
 def test_two_delivery_means(edge):
     profile = by_person(churn.customer_delivery_profile(edge, AS_OF), "avg_delivery_delta")
     assert {k: float(v[0]) for k, v in profile.items()} == {"A": 2.7, "B": 7.0, "C": 14.0, "D": 15.0, "F": 0.0}
-    summ = summary.customer_summary(edge, AS_OF, method="distributed")
+    summ = summary.customer_summary(edge, AS_OF)
     got = by_person(summ, "avg_delivery_delta", "rfm_combined", "churn_status")
     assert {k: (float(a), b, c) for k, (a, b, c) in got.items()} == {
         "A": (-0.5, "444", "Active"), "B": (7.0, "311", "Active"),

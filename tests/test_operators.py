@@ -6,6 +6,9 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from basketlens.functions.rounding import half_up_ratio
 from basketlens.operators.sequence import sequence_within_groups
 from basketlens.operators.tiles import exact_tiles, tile_ends
@@ -23,9 +26,12 @@ def test_tiles_equal_ntile(spark, n, parts):
              rng.choice([None, Decimal("1.50"), Decimal("2.25"), Decimal("9.00")])) for i in range(n)]
     df = _frame(spark, rows)
     orderings = {"ta": ("a", True), "tb": ("b", False)}
-    got = sorted(exact_tiles(df, orderings, "id", 5, method="distributed", partitions=parts)
+    got = sorted(exact_tiles(df, orderings, "id", 5, partitions=parts)
                  .select("id", "ta", "tb").collect())
-    want = sorted(exact_tiles(df, orderings, "id", 5, method="window").select("id", "ta", "tb").collect())
+    want = df
+    for name, order in (("ta", F.col("a").desc_nulls_last()), ("tb", F.col("b").asc_nulls_first())):
+        want = want.withColumn(name, F.ntile(5).over(Window.orderBy(order, "id")))
+    want = sorted(want.select("id", "ta", "tb").collect())
     assert got == want
 
 
@@ -47,9 +53,10 @@ def test_sequence_splits_a_hot_group(spark):
             for i in range(600)]
     df = spark.createDataFrame(rows, "g string, t int, o string")
     cols = ["g", "o", "seq", "prev_t", "prev_o"]
-    want = sorted(sequence_within_groups(df, "g", ["t", "o"], ["t", "o"], method="window").select(*cols).collect())
+    w = Window.partitionBy("g").orderBy("t", "o")
+    want = sorted(df.select("g", "o", F.row_number().over(w), F.lag("t").over(w), F.lag("o").over(w)).collect())
     for parts in (2, 5, 9):
-        got = sorted(sequence_within_groups(df, "g", ["t", "o"], ["t", "o"], method="distributed",
+        got = sorted(sequence_within_groups(df, "g", ["t", "o"], ["t", "o"],
                                             partitions=parts).select(*cols).collect())
         assert got == want
 
@@ -57,7 +64,6 @@ def test_sequence_splits_a_hot_group(spark):
 def test_half_up_ratio_matches_exact_decimal(spark):
     from decimal import ROUND_HALF_UP, localcontext
 
-    from pyspark.sql import functions as F
     rng = random.Random(11)
     cases = []
     for _ in range(400):

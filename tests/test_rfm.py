@@ -42,13 +42,3 @@ def test_segment_summary(which, tables, odd_tables, duck, duck_odd):
 def test_segments_and_grid(tables, duck):
     assert_same_rows(rfm.rfm_segments(tables, AS_OF), duck, sql(rfm.RFM_SEGMENTS_SQL))
     assert_same_rows(rfm.rfm_score_grid(tables, AS_OF), duck, sql(rfm.RFM_SCORE_GRID_SQL))
-
-
-def test_auto_small_input_path_agrees(spark, tables):
-    distributed = sorted(rfm.rfm_scores(tables, AS_OF, method="distributed").collect())
-    spark.conf.set("basketlens.localOrder.maxRows", "1000000")
-    try:
-        auto = sorted(rfm.rfm_scores(tables, AS_OF, method="auto").collect())
-    finally:
-        spark.conf.set("basketlens.localOrder.maxRows", "0")
-    assert auto == distributed
