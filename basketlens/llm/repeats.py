@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from basketlens.llm.corpus import documents, grouped, in_blocks, rows_in, stored
 from basketlens.llm.hashing import prefix_sums, slice_hashes
 
 LENGTH = 200            # bytes of the shortest repeat
-GRAM = 56               # bytes whose least hash anchors a string
+GRAM = 32               # bytes whose least hash anchors a string
 PLACE = np.uint64(31)   # low bits that hold a gram's place while the least is found
 
 
@@ -116,13 +117,23 @@ def stretches(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, schema)
 
 
+def compressed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the compressed bytes of each text, which halves what joins have to move."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows_in(batches):
+            texts = [zstandard.compress(t.encode("utf-8", "replace")) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "text"])
+
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(run, "doc_id long, text binary")
+
+
 def excerpts(texts: DataFrame) -> DataFrame:
     """The bytes of the ``parts`` of each text, one row for each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows_in(batches):
             rows = []
             for doc_id, text, parts in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                raw = text.encode("utf-8", "replace")
+                raw = zstandard.decompress(text)
                 rows += [(p["anchor"], p["digest"], p["n"], doc_id, p["start"], raw[p["start"]:p["end"]]) for p in parts]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
@@ -169,8 +180,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     documents give no rows; other columns are ignored.  ``doc_id`` must be unique.
     """
     every = stored(stretches(docs, length))
-    kinds = every.groupBy("anchor", "digest").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "end")).alias("at"))
+    kinds = stored(every.groupBy("anchor", "digest").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "end")).alias("at")))
     contested = kinds.groupBy("anchor").agg(F.count("*").alias("count"), F.min("n").alias("least"))
     # stretches that are equal as a whole
     whole = every.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"]).select("doc_id", "start", "end")
@@ -178,7 +189,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     unsure = kinds.join(contested.where("count > 1 and least = 1"), "anchor")
     wanted = unsure.groupBy("at.doc_id").agg(F.collect_list(
         F.struct("anchor", "digest", F.col("count").alias("n"), "at.start", "at.end")).alias("parts"))
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = compressed(docs)
     met = in_blocks(excerpts(texts.join(wanted, "doc_id")), "anchor", "digest", "n", most=1024)
     partly = grouped(met, ["anchor", "part"], repeats_among(length), "doc_id long, start int, end int", least=1024)
     ranges = whole.union(partly).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
@@ -187,7 +198,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in rows_in(batches):
             sizes, removed, spans, left = [], [], [], []
             for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+                raw = np.frombuffer(zstandard.decompress(text), np.uint8)
                 depth = np.zeros(len(raw) + 1, np.int32)
                 if found:
                     np.add.at(depth, [r["start"] for r in found], 1)
