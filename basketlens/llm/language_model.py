@@ -23,7 +23,7 @@ from basketlens.llm.hashing import word_hashes
 
 END = np.uint64(0)              # the token that closes every text
 CLASSES = 512                   # the last one holds all words that are no class of their own
-FREQUENT = 1 << 20              # most words whose counts every task holds; others are joined
+FREQUENT = 1 << 18              # most words whose counts every task holds; others are joined
 PRIOR = 0.1                     # added to each count in the base score
 TOKENS_AT_ONCE = 4_000_000
 HELD_OUT, HELD_BACK = 0, 1      # folds: not learnt from at all, and used only for the mixture
