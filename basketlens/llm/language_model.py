@@ -1,11 +1,10 @@
 """Scoring texts with an n-gram language model smoothed by deleted interpolation.
 
 The model mixes three estimates of the next word: from the word before it, from
-its own frequency, and an equal share for every word.  Pairs are counted between
-classes: the most frequent words are classes of their own, and all others form
-one.  How much each estimate counts depends on how often the class before was
-seen; expectation maximisation learns it from the pairs of a part of the
-training texts that was held back from the estimates.
+its own frequency, and an equal share for every word.  Every pair of neighbouring
+words has its own count.  How much each estimate counts depends on how often the
+word before was seen; expectation maximisation learns it from the pairs of a part
+of the training texts that was held back from the estimates.
 """
 
 from __future__ import annotations
@@ -15,138 +14,170 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.corpus import documents, rows_in, stored, whole_text
-from basketlens.llm.hashing import word_hashes
+from basketlens.llm.hashing import sequence_hashes, word_hashes
 
 END = np.uint64(0)              # the token that closes every text
-CLASSES = 512                   # the last one holds all words that are no class of their own
-FREQUENT = 1 << 18              # most words whose counts every task holds; others are joined
+FREQUENT = 1 << 18              # most words, and most pairs, whose counts every task holds; others are joined
 PRIOR = 0.1                     # added to each count in the base score
-TOKENS_AT_ONCE = 4_000_000
+TOKENS_AT_ONCE = 2_000_000
 HELD_OUT, HELD_BACK = 0, 1      # folds: not learnt from at all, and used only for the mixture
+SIZES = 64                      # a count's size is its number of binary digits
+STEPS = 4                       # likelihoods within this part of an octave are learnt from as one
 
 
-class Model(NamedTuple):
-    """``mix[h]`` weighs the three estimates after class ``h``; ``follow[h, w]`` estimates class ``w`` after it."""
+class Frequent(NamedTuple):
+    """The greatest counts of a table, by sorted key; ``absent`` is the count of other keys, -1 if not known."""
 
-    words: np.ndarray           # hashes of frequent words, sorted
-    counts: np.ndarray          # and their training counts
-    classes: np.ndarray         # and their classes
-    tokens: int                 # training tokens
-    distinct: int               # distinct ones
-    follow: np.ndarray
-    mix: np.ndarray
-    others: int                 # tokens in the last class
+    keys: np.ndarray
+    counts: np.ndarray
+    absent: int
+    distinct: int               # keys of the whole table
+    total: int                  # and the sum of their counts
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.counts[at], self.absent)
 
 
 def tokens_of(text: str) -> np.ndarray:
     return np.append(word_hashes(text), END)
 
 
+def pairs_of(words: np.ndarray) -> np.ndarray:
+    """One hash for each word with the one before it; a text begins after an end."""
+    return sequence_hashes(np.append(words[-1:], words), 2)
+
+
 def folded(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and one of ten folds that depends on ``doc_id`` alone; a null one is for training."""
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10, F.lit(2)).cast("int")
     return docs.select("doc_id", whole_text().alias("text"), fold.alias("fold"))
 
 
-def word_counts(training: DataFrame) -> DataFrame:
-    """``word`` hashes and their number ``n`` in all training texts."""
-    def count(held: list[np.ndarray]) -> pa.RecordBatch:
-        words, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
+def training_counts(training: DataFrame) -> DataFrame:
+    """How often each word and each pair occurs: ``n`` times in all training texts, ``back`` times in those held back."""
+    def count(held: list[np.ndarray], back: list[bool]) -> Iterator[pa.RecordBatch]:
+        late = np.repeat(back, [len(h) for h in held])
+        for pair in (False, True):
+            keys = np.concatenate([pairs_of(h) for h in held] if pair else held)
+            order = np.argsort(keys)
+            keys = keys[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(first), pair)), pa.array(keys[first].view(np.int64)),
+                 pa.array(np.diff(np.append(first, len(keys)))), pa.array(np.add.reduceat(late[order].astype(np.int64), first))],
+                ["pair", "key", "n", "back"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, back, size = [], [], 0
         for batch in rows_in(batches):
             held += map(tokens_of, batch.column(0).to_pylist())
-            size += sum(map(len, held[-batch.num_rows:]))
+            back += [fold == HELD_BACK for fold in batch.column(1).to_pylist()]
+            size += sum(map(len, held[len(held) - batch.num_rows:]))
             if size > TOKENS_AT_ONCE:
-                yield count(held)
-                held, size = [], 0
+                yield from count(held, back)
+                held, back, size = [], [], 0
         if held:
-            yield count(held)
+            yield from count(held, back)
+
+    return (training.select("text", "fold").mapInArrow(run, "pair boolean, key long, n long, back long")
+            .groupBy("pair", "key").agg(F.sum("n").alias("n"), F.sum("back").alias("back")))
+
+
+def frequent(counts: DataFrame) -> Frequent:
+    """As many of the greatest counts as a task may hold."""
+    size = F.floor(F.log2("n")).cast("int")
+    levels = {r["level"]: (r["keys"], r["total"]) for r in counts.groupBy(size.alias("level")).agg(
+        F.count("*").alias("keys"), F.sum("n").alias("total")).collect()}
+    level, held = max(levels, default=0) + 1, 0
+    while level > 0 and held + levels.get(level - 1, (0, 0))[0] <= FREQUENT:
+        level -= 1
+        held += levels.get(level, (0, 0))[0]
+    table = counts.where(F.col("n") >= 1 << level).select("key", "n").toPandas()
+    keys, n = table["key"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64)
+    absent = -1 if level else 0
+    keys, n = np.append(keys, np.uint64(2**64 - 1)), np.append(n, absent)      # so that the table is never empty
+    order = np.argsort(keys, kind="stable")
+    return Frequent(keys[order], n[order], absent, sum(k for k, _ in levels.values()), sum(t for _, t in levels.values()))
+
+
+def size_of(n: Column) -> Column:
+    """Binary digits of a count, none for 0."""
+    return F.when(n > 0, F.length(F.bin(n))).otherwise(0)
+
 
-    return training.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+COUNTED = "doc_id long, pair long, word long, before long, n_pair long, n_word long, n_before long"
 
 
-def look_up(table: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of words in a sorted table, and whether they are there."""
-    at = np.minimum(np.searchsorted(table, words), len(table) - 1)
-    return at, table[at] == words
+def counted_rows(ids: list, found: list[tuple[np.ndarray, ...]]) -> list[pa.Array]:
+    """Columns of ``COUNTED`` for tokens whose keys and counts are given text by text."""
+    pair, word, before, *n = (np.concatenate(c) for c in zip(*found))
+    owner = pa.array(np.repeat(np.arange(len(ids)), [len(f[0]) for f in found]))
+    # words that need not be looked up are left out
+    return [pa.array(ids, pa.int64()).take(owner), pa.array(pair.view(np.int64)),
+            pa.array(word.view(np.int64), mask=n[1] >= 0), pa.array(before.view(np.int64), mask=n[2] >= 0), *map(pa.array, n)]
 
 
-def pair_counts(training: DataFrame, words: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each class follows each, in the texts for the estimates and in those held back."""
+def completed(rows: DataFrame, words: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``rows`` of ``COUNTED`` with every negative count looked up in the tables."""
+    def joined(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        n = F.col(f"n_{key}")
+        # the pair stands for a word that is known already, which spreads the rows of common ones
+        return (rows.withColumn(key, F.coalesce(key, "pair")).join(table.select(F.col("key").alias(key), F.col("n").alias("_n")), key, "left")
+                .withColumn(f"n_{key}", F.when(n >= 0, n).otherwise(F.coalesce("_n", F.lit(0)))).drop("_n"))
+
+    rare = F.least("n_word", "n_before") < 0
+    both = rows.where(~rare).unionByName(joined(joined(rows.where(rare), words, "word"), words, "before"))
+    return joined(both, pairs, "pair")
+
+
+def learn_mix(held_back: DataFrame, counts: DataFrame, distinct: int, rounds: int = 50) -> np.ndarray:
+    """Weights of the three estimates after a word, by the size of its count."""
+    tokens = counts.where("not pair").agg(F.sum(F.col("n") - F.col("back"))).first()[0] or 1
+    early = counts.where("back > 0").select("pair", "key", (F.col("n") - F.col("back")).alias("n")).where("n > 0")
+    words, pairs = early.where("not pair"), early.where("pair")
+    known = frequent(words), frequent(pairs)
+    shared = held_back.sparkSession.sparkContext.broadcast(known)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, CLASSES * CLASSES), np.int64)
+        of_words, of_pairs = shared.value
         for batch in rows_in(batches):
-            for text, fold in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                at, known = look_up(words, tokens_of(text))
-                own = np.where(known, classes[at], CLASSES - 1)
-                pair = np.append(own[-1], own[:-1]) * CLASSES + own     # a text begins after an end
-                seen[int(fold == HELD_BACK)] += np.bincount(pair, minlength=CLASSES * CLASSES)
-        pair = np.flatnonzero(seen.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (pair, *seen[:, pair])], ["pair", "n", "back"])
-
-    counted = training.select("text", "fold").mapInArrow(run, "pair long, n long, back long")
-    rows = counted.groupBy("pair").agg(F.sum("n"), F.sum("back")).toPandas().to_numpy(np.int64)
-    out = np.zeros((2, CLASSES * CLASSES), np.int64)
-    out[:, rows[:, 0]] = rows[:, 1:].T
-    return out[0].reshape(CLASSES, CLASSES), out[1].reshape(CLASSES, CLASSES)
-
-
-def learn_mix(seen: np.ndarray, back: np.ndarray, distinct: int, rounds: int = 50) -> np.ndarray:
-    """Weights of the estimates after each class, shared by classes that were seen about as often."""
-    before = seen.sum(axis=1)
-    equal = np.full(CLASSES, 1 / (distinct + 1))
-    equal[-1] = 1 - equal[:-1].sum()
-    bucket = np.ceil(np.log2(before + 1)).astype(int)
-    mix = np.full((CLASSES, 3), 1 / 3)
-    estimates = np.stack([
-        seen / np.maximum(before, 1)[:, None],
-        np.broadcast_to(seen.sum(axis=0) / max(seen.sum(), 1), seen.shape),
-        np.broadcast_to(equal, seen.shape)], axis=2)
-    for b in np.unique(bucket):
-        rows = bucket == b
-        likely, n = estimates[rows].reshape(-1, 3), back[rows].reshape(-1)
-        likely, n = likely[n > 0], n[n > 0]
+            found = []
+            for text in batch.column(1).to_pylist():
+                word = tokens_of(text)
+                pair, n = pairs_of(word), of_words.of(word)
+                found.append((pair, word, np.roll(word, 1), of_pairs.of(pair), n, np.roll(n, 1)))
+            if found:
+                yield pa.RecordBatch.from_arrays(counted_rows(batch.column(0).to_pylist(), found), names)
+
+    names = [c.split()[0] for c in COUNTED.split(", ")]
+    rows = stored(held_back.select("doc_id", "text").mapInArrow(run, COUNTED))
+    whole = F.least("n_pair", "n_word", "n_before") >= 0
+    rows = rows.where(whole).unionByName(completed(rows.where(~whole), words, pairs))
+    after, alone = F.col("n_pair") / F.greatest("n_before", F.lit(1)), F.col("n_word") / tokens
+    cells = rows.select(size_of(F.col("n_before")).alias("size"), after.alias("after"), alone.alias("alone")).groupBy(
+        "size", *(F.coalesce(F.round(F.log2(c) * STEPS), F.lit(1)).cast("int").alias(f"_{c}") for c in ("after", "alone"))
+    ).agg(F.avg("after"), F.avg("alone"), F.count("*")).toPandas().to_numpy(float)
+    mix = np.full((SIZES, 3), 1 / 3)
+    for size in range(SIZES):
+        own = cells[cells[:, 0] == size]
+        likely = np.column_stack([own[:, 3:5], np.full(len(own), 1 / (distinct + 1))])
         weights = np.full(3, 1 / 3)
-        for _ in range(rounds):
+        for _ in range(rounds if len(own) else 0):
             part = likely * weights
             # one more of each, so that no estimate is ever ruled out
-            weights = (part / part.sum(axis=1, keepdims=True) * n[:, None]).sum(axis=0) + 1
+            weights = (part / part.sum(axis=1, keepdims=True) * own[:, 5:]).sum(axis=0) + 1
             weights /= weights.sum()
-        mix[rows] = weights
+        mix[size] = weights
+    mix[0, 0] = 0           # nothing is known to follow a new word
+    mix[0] /= mix[0].sum()
     return mix
 
 
-def train(training: DataFrame, counts: DataFrame) -> Model:
-    """The model of the ``training`` texts, whose word counts are ``counts``."""
-    size = F.floor(F.log2("n")).cast("int")
-    levels = {r["level"]: (r["words"], r["tokens"]) for r in counts.groupBy(size.alias("level")).agg(
-        F.count("*").alias("words"), F.sum("n").alias("tokens")).collect()}
-    level, held = max(levels, default=0) + 1, 0
-    while level > 0 and held + levels.get(level - 1, (0, 0))[0] <= FREQUENT:
-        level -= 1
-        held += levels.get(level, (0, 0))[0]
-    table = counts.where(F.col("n") >= 1 << level).toPandas()
-    words, n = table["word"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64)
-    words, n = np.append(words, np.uint64(2**64 - 1)), np.append(n, 0)      # so that the table is never empty
-    order = np.argsort(words)
-    words, n = words[order], n[order]
-    classes = np.full(len(words), CLASSES - 1)
-    top = np.argsort(-n, kind="stable")[:CLASSES - 1]
-    classes[top] = np.arange(len(top))
-    seen, back = pair_counts(training, words, classes)
-    tokens, distinct = sum(t for _, t in levels.values()), sum(w for w, _ in levels.values())
-    every = seen + back
-    follow = every / np.maximum(every.sum(axis=1), 1)[:, None]
-    return Model(words, n, classes, tokens, distinct, follow, learn_mix(seen, back, distinct), int(tokens - n[top].sum()))
-
-
 def scores(docs: DataFrame) -> DataFrame:
     """The log10 probability of every document, after learning from nine tenths of them.
 
@@ -158,56 +189,55 @@ def scores(docs: DataFrame) -> DataFrame:
     unique.
     """
     texts = folded(docs)
-    training = texts.where(F.col("fold") != HELD_OUT)
-    counts = stored(word_counts(training))
-    shared = docs.sparkSession.sparkContext.broadcast(train(training, counts))
-    schema = "doc_id long, fold int, tokens long, known long, base double, score double, word long, pair double, rest double"
+    counts = stored(training_counts(texts.where(F.col("fold") != HELD_OUT)))
+    words, pairs = counts.where("not pair"), counts.where("pair")
+    known = frequent(words), frequent(pairs)
+    tokens, distinct = known[0].total, known[0].distinct
+    mix = learn_mix(texts.where(F.col("fold") == HELD_BACK), counts, distinct)
+    shared = docs.sparkSession.sparkContext.broadcast((*known, mix))
+    equal, total = 1 / (distinct + 1), tokens + PRIOR * (distinct + 1)
+    schema = f"{COUNTED}, fold int, tokens long, known long, base double, score double"
+    names = [c.split()[0] for c in schema.split(", ")]
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        total = m.tokens + PRIOR * (m.distinct + 1)
-        equal = 1 / (m.distinct + 1)
-        size = np.bincount(m.classes, m.counts, CLASSES)
-        size[-1] = m.others
-        # a word's probability is its count times this, plus its equal share
-        each = m.mix[:, :1] * m.follow / np.maximum(size, 1) + m.mix[:, 1:2] / max(m.tokens, 1)
+        of_words, of_pairs, mix = shared.value
         for batch in rows_in(batches):
-            rows, rare = [], []
-            for doc_id, text, fold in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                words = tokens_of(text)
-                at, known = look_up(m.words, words)
-                own = np.where(known, m.classes[at], CLASSES - 1)
-                before = np.append(m.classes[look_up(m.words, words[-1:])[0]], own[:-1])
-                factor, rest = each[before, own], m.mix[before, 2] * equal
-                n = m.counts[at[known]]
-                rows.append((doc_id, fold, len(words), len(n), np.log10((n + PRIOR) / total).sum(),
-                             np.log10(n * factor[known] + rest[known]).sum()))
-                rare.append((words[~known].view(np.int64), factor[~known], rest[~known]))
-            # one row for each text, and one for each word whose count is still to be looked up
-            lengths = np.array([len(r[0]) for r in rare])
-            none = pa.nulls(len(rows))
+            ids, rows, found = batch.column(0).to_pylist(), [], []
+            for text, fold in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                word = tokens_of(text)
+                pair, n = pairs_of(word), of_words.of(word)
+                before, follow = np.roll(n, 1), of_pairs.of(pair)
+                weigh = mix[np.frexp(np.maximum(before, 0))[1]]
+                likely = weigh[:, 0] * follow / np.maximum(before, 1) + weigh[:, 1] * n / max(tokens, 1) + weigh[:, 2] * equal
+                whole = (n >= 0) & (before >= 0) & (follow >= 0)
+                rows.append((fold, len(word), np.count_nonzero(n > 0), np.log10((n[n >= 0] + PRIOR) / total).sum(),
+                             np.log10(likely[whole]).sum()))
+                found.append(tuple(c[~whole] for c in (pair, word, np.roll(word, 1), follow, n, before)))
+            if not rows:
+                continue
+            # one row for each text, and one for each token with a count that is still to be looked up
+            none = [pa.nulls(len(rows), pa.int64())] * 6
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()])),
-                 none.cast(pa.int64()), none.cast(pa.float64()), none.cast(pa.float64())], names)
-            if lengths.sum():
-                ids = pa.array([r[0] for r in rows], pa.int64()).take(pa.array(np.repeat(np.arange(len(rows)), lengths)))
-                none = pa.nulls(len(ids))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, *(none.cast(t) for t in (pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64())),
-                     *(pa.array(np.concatenate(c)) for c in zip(*rare))], names)
+                [pa.array(ids, pa.int64()), *none, *(pa.array(c, t) for c, t in zip(zip(*rows), types))], names)
+            left = counted_rows(ids, found)
+            if len(left[0]):
+                yield pa.RecordBatch.from_arrays([*left, *(pa.nulls(len(left[0]), t) for t in types)], names)
 
-    names = [c.split()[0] for c in schema.split(", ")]
-    model = shared.value
-    total = model.tokens + PRIOR * (model.distinct + 1)
-    n = F.coalesce("n", F.lit(0))
     found = stored(texts.mapInArrow(run, schema))
-    rare = found.where("word is not null").select("doc_id", "word", "pair", "rest").join(counts, "word", "left").select(
-        "doc_id", F.lit(None).cast("int").alias("fold"), F.lit(0).alias("tokens"), (n > 0).cast("long").alias("known"),
-        F.log10((n + PRIOR) / total).alias("base"), F.log10(n * F.col("pair") + F.col("rest")).alias("score"))
-    whole = found.where("word is null").select("doc_id", "fold", "tokens", "known", "base", "score")
-    return whole.unionByName(rare).groupBy("doc_id").agg(
+    # the base score still lacks the words that were not held
+    rare = found.where("n_word < 0").select("doc_id", F.col("word").alias("key")).join(words, "key", "left")
+    n = F.coalesce("n", F.lit(0))
+    rare = rare.select("doc_id", (n > 0).cast("long").alias("known"), F.log10((n + PRIOR) / total).alias("base"))
+    weigh = F.element_at(F.array(*[F.array(*map(F.lit, row)) for row in mix.tolist()]), size_of(F.col("n_before")) + 1)
+    likely = (weigh[0] * F.col("n_pair") / F.greatest("n_before", F.lit(1)) + weigh[1] * F.col("n_word") / max(tokens, 1)
+              + weigh[2] * equal)
+    open_rows = found.where("pair is not null").select(*[c.split()[0] for c in COUNTED.split(", ")])
+    late = completed(open_rows, words, pairs).select("doc_id", F.log10(likely).alias("score"))
+    whole = found.where("pair is null").select("doc_id", "fold", "tokens", "known", "base", "score")
+    return whole.unionByName(rare, True).unionByName(late, True).groupBy("doc_id").agg(
         (F.max("fold") == HELD_OUT).alias("held_out"), F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
+        F.lit(tokens).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
 
 
 def document_scores(spark: SparkSession, source: str) -> DataFrame:

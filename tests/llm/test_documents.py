@@ -185,6 +185,28 @@ def test_language_model(docs, texts, monkeypatch):
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
 
 
+@pytest.mark.parametrize("held", [64, 1 << 18])
+def test_language_model_counts_every_pair(spark, monkeypatch, held):
+    """Two thousand equally frequent words, each always followed by the same one."""
+    monkeypatch.setattr(language_model, "FREQUENT", held)
+    learnt, learn = [], language_model.learn_mix
+    monkeypatch.setattr(language_model, "learn_mix", lambda *a: learnt.append(learn(*a)) or learnt[-1])
+    rng = random.Random(3)
+    texts = {i: " ".join(f"a{k} b{k}" for k in rng.sample(range(1000), 200)) for i in range(60)}
+    texts |= {60: "b1 a1 new b2", 61: ""}
+    tokens = {i: [*t.split(), None] for i, t in texts.items()}
+    trained = [t for i, t in tokens.items() if zlib.crc32(str(i).encode()) % 10]
+    words, pairs = Counter(w for t in trained for w in t), Counter(p for t in trained for p in zip([None, *t], t))
+    got = {r.doc_id: r.score for r in language_model.scores(spark.createDataFrame(texts.items(), "doc_id long, text string")).collect()}
+    for i, own in tokens.items():
+        want = 0.0
+        for before, word in zip([None, *own], own):
+            after, alone, equal = learnt[0][words[before].bit_length()]
+            want += math.log10(after * pairs[before, word] / max(words[before], 1) + alone * words[word] / words.total()
+                               + equal / (len(words) + 1))
+        assert math.isclose(got[i], want, rel_tol=1e-9)
+
+
 def test_token_counts():
     folder = os.environ["TOKENIZER_DIR"]
     vocabulary = token_counts.read_vocabulary(os.path.join(folder, "piece_bpe_32k.model"))
