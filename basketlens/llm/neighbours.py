@@ -3,7 +3,8 @@
 Each table cuts several random directions into slots of equal width, and a
 vector's slots are its bucket.  A query visits its own bucket in every table and
 then neighbouring ones, in the order in which they are likely to hold close
-vectors.  All vectors met there are ranked by their exact distance.
+vectors.  All vectors met there are ranked by their exact distance.  Slots are as
+wide as some trial queries need to meet their true neighbours.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ DIRECTIONS = 6          # of each table
 PROBES = 100            # buckets that a query visits in each table
 WIDTH = 1.6             # of a slot, as a multiple of the vectors' typical spread along a direction
 SAMPLE = 1000           # vectors that the spread is measured on
+TRIALS = 100            # queries that are compared with all vectors, to measure recall
+RECALL = 0.92           # of the trials; a little above the 0.9 that is wanted of all queries
 BLOCK = 20_000          # most vectors that a task compares with the queries of a bucket
 SEED = 5
 
@@ -88,6 +91,15 @@ class Tables:
             out.append(self.keys(visited[:n + 1], table))
         return np.unique(np.concatenate(out))
 
+    def recall(self, known: list[tuple[np.ndarray, np.ndarray]]) -> float:
+        """The share of the queries' given neighbours that lie in a bucket they visit."""
+        met = []
+        for query, near in known:
+            slots = np.floor(self.slots(near))
+            keys = np.stack([self.keys(slots[:, t], t) for t in range(TABLES)], axis=1)
+            met.append(np.isin(keys, self.probes(query)).any(axis=1))
+        return float(np.concatenate(met).mean())
+
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Packed vectors as rows of doubles."""
@@ -149,6 +161,50 @@ def nearest(found: DataFrame) -> DataFrame:
     return ranked.where(F.col("rank") <= NEAREST).select("query_id", "rank", "vec_id", "score")
 
 
+def drawn(rows: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` rows from anywhere in the table, the same in every run."""
+    return rows.orderBy(F.xxhash64(F.lit(SEED), "vec_id"), "vec_id").limit(most)
+
+
+def typical_gap(points: np.ndarray) -> float:
+    """The median distance between a point and the nearest different one, 0 if there is none."""
+    points = np.unique(points, axis=0)
+    if len(points) < 2:
+        return 0.0
+    return float(np.sqrt(np.median([np.partition(np.square(points - p).sum(axis=1), 1)[1] for p in points])))
+
+
+def true_neighbours(every: DataFrame, trials: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each trial query with those of its nearest vectors that differ from it, found among all vectors."""
+    asks = trials.append_column("query", pa.array([True] * len(trials)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = pa.table(batch)
+                yield from closest(pa.concat_tables([asks, rows.append_column("query", pa.array([False] * len(rows)))]))
+
+    found = nearest(every.mapInArrow(run, "query_id long, vec_id long, score double")).where("score > 0")
+    rows = found.join(every, "vec_id").select("query_id", "vector").toPandas()
+    vectors = dict(zip(trials["vec_id"].to_pylist(), matrix(trials["vector"])))
+    return [(vectors[query], matrix(pa.array(own["vector"], pa.binary()))) for query, own in rows.groupby("query_id")]
+
+
+def fitted(every: DataFrame, queries: DataFrame) -> Tables:
+    """Tables whose slots are wide enough for the trial queries to meet their neighbours."""
+    def table(rows: DataFrame) -> pa.Table:
+        rows = rows.toPandas()
+        return pa.table({"vec_id": pa.array(rows["vec_id"], pa.int64()), "vector": pa.array(rows["vector"], pa.binary())})
+
+    sample, trials = table(drawn(every, SAMPLE)), table(drawn(queries, TRIALS))
+    points = matrix(sample["vector"]) if len(sample) else np.ones((1, 1))
+    tables = Tables(points.shape[1], typical_gap(points))
+    known = true_neighbours(every, trials) if len(trials) else []
+    while known and tables.recall(known) < RECALL:
+        tables.width *= 1.1
+    return tables
+
+
 def search(vectors: DataFrame, is_query: Column) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and Euclidean distance ``score`` of each query's ten nearest vectors.
 
@@ -159,11 +215,8 @@ def search(vectors: DataFrame, is_query: Column) -> DataFrame:
     unique; no vectors give no rows; other columns are ignored.
     """
     every = stored(packed(vectors))
-    sample = every.limit(SAMPLE).toPandas()
-    points = matrix(pa.array(sample["vector"], pa.binary())) if len(sample) else np.ones((1, 1))
-    # the typical distance along a random direction between sampled vectors and their nearest ones
-    gaps = [np.partition(np.square(points - p).sum(axis=1), min(1, len(points) - 1))[min(1, len(points) - 1)] for p in points]
-    tables = Tables(points.shape[1], float(np.sqrt(np.median(gaps))))
+    queries = every.where(is_query)
+    tables = fitted(every, queries)
 
     def keyed(probe: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +236,6 @@ def search(vectors: DataFrame, is_query: Column) -> DataFrame:
         return run
 
     schema = "key long, vec_id long, vector binary"
-    queries = every.where(is_query)
     first = stored(nearest(compare(every.mapInArrow(keyed(False), schema), queries.mapInArrow(keyed(True), schema))))
     enough = first.groupBy("query_id").count().where(F.col("count") >= NEAREST).select(F.col("query_id").alias("vec_id"))
     short = queries.join(enough, "vec_id", "left_anti").select(F.lit(0).cast("long").alias("key"), "vec_id", "vector")

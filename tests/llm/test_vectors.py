@@ -31,3 +31,18 @@ def test_few_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [3.0, 0.0])]
     found = neighbours.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
     assert [tuple(r) for r in found.orderBy("rank").collect()] == [(0, 1, 1, 0.0), (0, 2, 2, 2.0)]
+
+
+def test_copies_at_the_head_do_not_narrow_the_slots(spark):
+    """Vectors that lie close together, of which the first thousand are equal."""
+    random = np.random.default_rng(9)
+    points = 0.4 * random.standard_normal((4000, 16))
+    points[:1100] = points[0]
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbours.search(vectors.coalesce(1), F.col("vec_id") % 40 == 0).toPandas()
+    hits, wanted = 0, 0
+    for query, own in found[found.query_id >= 1100].groupby("query_id"):
+        distance = np.sqrt(np.square(points - points[query]).sum(axis=1))
+        best = [i for i in np.lexsort([np.arange(4000), distance]) if i != query][:10]
+        hits, wanted = hits + len(set(best) & set(own.vec_id)), wanted + 10
+    assert hits >= 0.9 * wanted > 0
