@@ -1,8 +1,8 @@
 """Finding license statements with ordered signature rules.
 
 Every known license gives several signatures: patterns over a text's lower-case
-words, each with a keyword that must occur before the pattern is tried, and a
-priority.  A detection that lies within one of higher priority, or within a
+words, each with keywords of which one must occur before the pattern is tried,
+and a priority.  A detection that lies within one of higher priority, or within a
 longer one of the same, is suppressed: "cc by" inside "cc by nc" says nothing new.
 """
 
@@ -22,94 +22,126 @@ BASE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Label: (keyword, pattern of the name, words of the short identifier).  A name
-# is matched between spaces; "version" and a closing "0" of a number are optional.
+# Label: (pattern of the name, words of the short identifier).  A name is matched
+# between spaces; "version" and a closing "0" of a number are optional.
 LICENSES = {
-    "mit": ("mit", "mit", "mit"),
-    "x11": ("x11", "x11", "x11"),
-    "apache-1": ("apache", "apache(?: software)?(?: license)?(?: version)? 1(?: [01])?", "apache 1 1"),
-    "apache-2": ("apache", "apache(?: software)?(?: license)?(?: version)? 2(?: 0)?", "apache 2 0"),
-    "gpl-2": ("general", "(?:gnu )?general public license(?: version)? v?2(?: 0)?", "gpl 2 0"),
-    "gpl-3": ("general", "(?:gnu )?general public license(?: version)? v?3(?: 0)?", "gpl 3 0"),
-    "gpl": ("gnu", "gnu (?:gpl|general public license)", "gpl"),
-    "lgpl-2.1": ("lesser", "(?:gnu )?lesser general public license(?: version)? v?2(?: 1)?", "lgpl 2 1"),
-    "lgpl-3": ("lesser", "(?:gnu )?lesser general public license(?: version)? v?3(?: 0)?", "lgpl 3 0"),
-    "agpl-3": ("affero", "(?:gnu )?affero general public license(?: version)?(?: v?3)?(?: 0)?", "agpl 3 0"),
-    "gfdl": ("documentation", "(?:gnu )?free documentation license", "gfdl 1 3"),
-    "bsd-2": ("bsd", "(?:2|two) clause bsd|simplified bsd|bsd 2 clause", "bsd 2 clause"),
-    "bsd-3": ("bsd", "(?:3|three) clause bsd|(?:new|modified|revised) bsd|bsd 3 clause", "bsd 3 clause"),
-    "bsd-4": ("bsd", "(?:4|four) clause bsd|original bsd|bsd 4 clause", "bsd 4 clause"),
-    "bsd-0": ("bsd", "zero clause bsd|0 clause bsd|bsd zero clause", "0bsd"),
-    "mpl-1.1": ("mozilla", "mozilla public license(?: version)? v?1 1", "mpl 1 1"),
-    "mpl-2": ("mozilla", "mozilla public license(?: version)?(?: v?2)?(?: 0)?", "mpl 2 0"),
-    "epl-1": ("eclipse", "eclipse public license(?: version)? v?1(?: 0)?", "epl 1 0"),
-    "epl-2": ("eclipse", "eclipse public license(?: version)?(?: v?2)?(?: 0)?", "epl 2 0"),
-    "edl-1": ("eclipse", "eclipse distribution license", "edl 1 0"),
-    "cddl-1": ("distribution", "common development and distribution license", "cddl 1 0"),
-    "cpl-1": ("common", "common public license", "cpl 1 0"),
-    "eupl-1.2": ("union", "european union public licen[cs]e", "eupl 1 2"),
-    "isc": ("isc", "isc", "isc"),
-    "zlib": ("zlib", "zlib(?: libpng)?", "zlib"),
-    "libpng": ("libpng", "libpng", "libpng"),
-    "boost-1": ("boost", "boost software license", "bsl 1 0"),
-    "artistic-1": ("artistic", "artistic license(?: version)? 1(?: 0)?", "artistic 1 0"),
-    "artistic-2": ("artistic", "artistic license(?: version)?(?: 2)?(?: 0)?", "artistic 2 0"),
-    "python-2": ("python", "python software foundation license|psf license", "python 2 0"),
-    "php-3": ("php", "php license", "php 3 01"),
-    "ruby": ("ruby", "ruby license", "ruby"),
-    "openssl": ("openssl", "openssl license", "openssl"),
-    "unlicense": ("unlicense", "unlicense", "unlicense"),
-    "wtfpl": ("wtfpl", "wtfpl", "wtfpl"),
-    "beerware": ("beer", "beer ?ware license", "beerware"),
-    "postgresql": ("postgresql", "postgresql license", "postgresql"),
-    "ncsa": ("ncsa", "(?:university of illinois )?ncsa open source license", "ncsa"),
-    "ofl-1.1": ("font", "(?:sil )?open font license", "ofl 1 1"),
-    "osl-3": ("open", "open software license", "osl 3 0"),
-    "afl-3": ("academic", "academic free license", "afl 3 0"),
-    "ms-pl": ("microsoft", "microsoft public license", "ms pl"),
-    "ms-rl": ("microsoft", "microsoft reciprocal license", "ms rl"),
-    "odbl-1": ("database", "open database license", "odbl 1 0"),
-    "odc-by-1": ("attribution", "open data commons attribution license", "odc by 1 0"),
-    "pddl-1": ("dedication", "public domain dedication and license", "pddl 1 0"),
-    "public-domain": ("domain", "public domain", "public domain"),
-    "cc0": ("cc0", "cc0(?: 1 0)?|creative commons zero", "cc0 1 0"),
-    "cc-by": ("by", "cc by(?: [1-4] [05])?|creative commons attribution", "cc by 4 0"),
-    "cc-by-sa": ("sa", "cc by sa(?: [1-4] [05])?", "cc by sa 4 0"),
-    "cc-by-nd": ("nd", "cc by nd(?: [1-4] [05])?", "cc by nd 4 0"),
-    "cc-by-nc": ("nc", "cc by nc(?: [1-4] [05])?", "cc by nc 4 0"),
-    "cc-by-nc-sa": ("nc", "cc by nc sa(?: [1-4] [05])?", "cc by nc sa 4 0"),
-    "cc-by-nc-nd": ("nc", "cc by nc nd(?: [1-4] [05])?", "cc by nc nd 4 0"),
-    "business-source": ("business", "business source license", "busl 1 1"),
-    "elastic-2": ("elastic", "elastic license", "elastic 2 0"),
-    "server-side": ("server", "server side public license", "sspl 1 0"),
-    "proprietary": ("rights", "all rights reserved", "licenseref proprietary"),
+    "mit": ("mit", "mit"),
+    "x11": ("x11", "x11"),
+    "apache-1": ("apache(?: software)?(?: license)?(?: version)? 1(?: [01])?", "apache 1 1"),
+    "apache-2": ("apache(?: software)?(?: license)?(?: version)? 2(?: 0)?", "apache 2 0"),
+    "gpl-2": ("(?:gnu )?general public license(?: version)? v?2(?: 0)?", "gpl 2 0"),
+    "gpl-3": ("(?:gnu )?general public license(?: version)? v?3(?: 0)?", "gpl 3 0"),
+    "gpl": ("gnu (?:gpl|general public license)", "gpl"),
+    "lgpl-2.1": ("(?:gnu )?lesser general public license(?: version)? v?2(?: 1)?", "lgpl 2 1"),
+    "lgpl-3": ("(?:gnu )?lesser general public license(?: version)? v?3(?: 0)?", "lgpl 3 0"),
+    "agpl-3": ("(?:gnu )?affero general public license(?: version)?(?: v?3)?(?: 0)?", "agpl 3 0"),
+    "gfdl": ("(?:gnu )?free documentation license", "gfdl 1 3"),
+    "bsd-2": ("(?:2|two) clause bsd|simplified bsd|bsd 2 clause", "bsd 2 clause"),
+    "bsd-3": ("(?:3|three) clause bsd|(?:new|modified|revised) bsd|bsd 3 clause", "bsd 3 clause"),
+    "bsd-4": ("(?:4|four) clause bsd|original bsd|bsd 4 clause", "bsd 4 clause"),
+    "bsd-0": ("zero clause bsd|0 clause bsd|bsd zero clause", "0bsd"),
+    "mpl-1.1": ("mozilla public license(?: version)? v?1 1", "mpl 1 1"),
+    "mpl-2": ("mozilla public license(?: version)?(?: v?2)?(?: 0)?", "mpl 2 0"),
+    "epl-1": ("eclipse public license(?: version)? v?1(?: 0)?", "epl 1 0"),
+    "epl-2": ("eclipse public license(?: version)?(?: v?2)?(?: 0)?", "epl 2 0"),
+    "edl-1": ("eclipse distribution license", "edl 1 0"),
+    "cddl-1": ("common development and distribution license", "cddl 1 0"),
+    "cpl-1": ("common public license", "cpl 1 0"),
+    "eupl-1.2": ("european union public licen[cs]e", "eupl 1 2"),
+    "isc": ("isc", "isc"),
+    "zlib": ("zlib(?: libpng)?", "zlib"),
+    "libpng": ("libpng", "libpng"),
+    "boost-1": ("boost software license", "bsl 1 0"),
+    "artistic-1": ("artistic license(?: version)? 1(?: 0)?", "artistic 1 0"),
+    "artistic-2": ("artistic license(?: version)?(?: 2)?(?: 0)?", "artistic 2 0"),
+    "python-2": ("python software foundation license|psf license", "python 2 0"),
+    "php-3": ("php license", "php 3 01"),
+    "ruby": ("ruby license", "ruby"),
+    "openssl": ("openssl license", "openssl"),
+    "unlicense": ("unlicense", "unlicense"),
+    "wtfpl": ("wtfpl", "wtfpl"),
+    "beerware": ("beer ?ware license", "beerware"),
+    "postgresql": ("postgresql license", "postgresql"),
+    "ncsa": ("(?:university of illinois )?ncsa open source license", "ncsa"),
+    "ofl-1.1": ("(?:sil )?open font license", "ofl 1 1"),
+    "osl-3": ("open software license", "osl 3 0"),
+    "afl-3": ("academic free license", "afl 3 0"),
+    "ms-pl": ("microsoft public license", "ms pl"),
+    "ms-rl": ("microsoft reciprocal license", "ms rl"),
+    "odbl-1": ("open database license", "odbl 1 0"),
+    "odc-by-1": ("open data commons attribution license", "odc by 1 0"),
+    "pddl-1": ("public domain dedication and license", "pddl 1 0"),
+    "public-domain": ("public domain", "public domain"),
+    "cc0": ("cc0(?: 1 0)?|creative commons zero", "cc0 1 0"),
+    "cc-by": ("cc by(?: [1-4] [05])?|creative commons attribution", "cc by 4 0"),
+    "cc-by-sa": ("cc by sa(?: [1-4] [05])?", "cc by sa 4 0"),
+    "cc-by-nd": ("cc by nd(?: [1-4] [05])?", "cc by nd 4 0"),
+    "cc-by-nc": ("cc by nc(?: [1-4] [05])?", "cc by nc 4 0"),
+    "cc-by-nc-sa": ("cc by nc sa(?: [1-4] [05])?", "cc by nc sa 4 0"),
+    "cc-by-nc-nd": ("cc by nc nd(?: [1-4] [05])?", "cc by nc nd 4 0"),
+    "business-source": ("business source license", "busl 1 1"),
+    "elastic-2": ("elastic license", "elastic 2 0"),
+    "server-side": ("server side public license", "sspl 1 0"),
+    "proprietary": ("all rights reserved", "licenseref proprietary"),
 }
 
 GRANT = "(?:licensed|released|distributed|available|published|provided|covered) under (?:the )?(?:terms of )?(?:the )?"
 
-# Texts without any of these hold no signature.  Between "cc" and "by" stand characters that are no word.
+# Words that many texts hold; a phrase has another one as its keyword if it can.
+COMMON = {"license", "licence", "version", "public", "general", "software", "open", "free", "under", "common", "by"}
+
 _NO_WORD = "\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F"
-HINTS = f"(?i)licen[cs]|copyright|all[{_NO_WORD}]+rights|public[{_NO_WORD}]+domain|cc0|cc[{_NO_WORD}]+by"
 
 
 class Signature(NamedTuple):
     label: str
-    keyword: str
+    keywords: tuple[str, ...]
     pattern: str
     priority: int       # from 1 to 4
 
 
+def phrases(pattern: str) -> list[str]:
+    """All texts that a pattern of letters, groups, classes, ``|`` and ``?`` matches."""
+    def read(at: int) -> tuple[list[str], int]:
+        done, found = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                done, found, at = done + found, [""], at + 1
+                continue
+            if pattern.startswith("(?:", at):
+                part, at = read(at + 3)
+            elif pattern[at] == "[":
+                part, at = pattern[at + 1:pattern.index("]", at)], pattern.index("]", at)
+                if part[1] == "-":
+                    part = map(chr, range(ord(part[0]), ord(part[2]) + 1))
+            else:
+                part = pattern[at]
+            at, part = at + 1, list(part)
+            if pattern.startswith("?", at):
+                at, part = at + 1, ["", *part]
+            found = [a + b for a in found for b in part]
+        return done + found, at
+
+    return read(0)[0]
+
+
+def keywords_of(pattern: str) -> tuple[str, ...]:
+    """Words of which every text that the pattern matches has at least one."""
+    return tuple(sorted({max(p.split(), key=lambda w: (w not in COMMON, len(w))) for p in phrases(pattern)}))
+
+
 def signatures() -> list[Signature]:
     """Four signatures for each license: identifier tag, grant, named license, bare name."""
     found = []
-    for label, (keyword, name, tag) in LICENSES.items():
+    for label, (name, tag) in LICENSES.items():
+        keywords = keywords_of(name)
         found += [
-            Signature(label, "spdx", f"spdx license identifier {tag}", 4),
-            Signature(label, keyword, f"{GRANT}(?:{name})(?: license)?", 3),
-            Signature(label, keyword, f"(?:{name}) licen[cs]e", 2),
+            Signature(label, ("spdx",), f"spdx license identifier {tag}", 4),
+            Signature(label, keywords, f"{GRANT}(?:{name})(?: license)?", 3),
+            Signature(label, keywords, f"(?:{name}) licen[cs]e", 2),
         ]
         if " " in name or label in ("cc0", "unlicense", "wtfpl"):      # a single common word alone is no sign
-            found.append(Signature(label, keyword, f"(?:{name})", 1))
+            found.append(Signature(label, keywords, f"(?:{name})", 1))
     return found
 
 
@@ -122,9 +154,16 @@ def _cut(text: Column, pattern: Column) -> Column:
     return F.split(text, F.concat(F.lit("(?= (?:"), pattern, F.lit(") )")))
 
 
-def detections(text: Column) -> Column:
-    """Start, end, priority and label of every signature's places in a normalised text."""
-    rules = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in s._asdict().items()]) for s in signatures()])
+def keywords() -> list[str]:
+    """Texts without any of these words hold neither a base phrase nor a signature."""
+    return sorted({k for s in signatures() for k in s.keywords} | {k for phrase in BASE_PHRASES for k in keywords_of(phrase)})
+
+
+def detections(text: Column, present: Column) -> Column:
+    """Start, end, priority and label of every signature's places in a normalised text with the keywords ``present``."""
+    rules = F.array(*[F.struct(
+        F.array(*map(F.lit, s.keywords)).alias("keywords"), F.lit(s.label).alias("label"),
+        F.lit(s.pattern).alias("pattern"), F.lit(s.priority).alias("priority")) for s in signatures()])
 
     none = F.array().cast("array<struct<start:int,end:int,priority:int,label:string>>")
 
@@ -140,7 +179,7 @@ def detections(text: Column) -> Column:
                     rule["priority"].alias("priority"), rule["label"].alias("label")))).alias("all")),
             lambda a: a["all"])
 
-    tried = F.filter(rules, lambda rule: F.contains(text, F.concat(F.lit(" "), rule["keyword"], F.lit(" "))))
+    tried = F.filter(rules, lambda rule: F.arrays_overlap(rule["keywords"], present))
     return F.flatten(F.transform(tried, lambda rule: let(
         _cut(text, rule["pattern"]), lambda parts: F.when(F.size(parts) > 1, places(rule, parts)).otherwise(none))))
 
@@ -166,7 +205,7 @@ def scan(docs: DataFrame) -> DataFrame:
     words = F.filter(F.split("_text", f"[{_NO_WORD}]+"), lambda w: w != "")
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     # a full stop and then each word after one space; only for texts that can match
-    normal = F.when(F.col("_hint"), F.concat(F.lit(". "), F.translate(F.array_join("_words", " "), upper, lower), F.lit(" ")))
+    normal = F.when(F.size("_present") > 0, F.concat(F.lit(". "), F.translate(F.array_join("_words", " "), upper, lower), F.lit(" ")))
 
     def base_places(phrase: str, label: str) -> Column:
         return let(_cut(F.col("_normal"), F.lit(phrase)), lambda parts: F.struct(
@@ -176,10 +215,11 @@ def scan(docs: DataFrame) -> DataFrame:
     base = F.array(*[base_places(phrase, label) for phrase, label in BASE_PHRASES.items()])
     counted = (
         docs.select("doc_id", whole_text().alias("_text"))
-        .select("doc_id", words.alias("_words"), F.col("_text").rlike(HINTS).alias("_hint"))
-        .select("doc_id", F.size("_words").cast("long").alias("n_words"), normal.alias("_normal"))
+        .select("doc_id", words.alias("_words"))
+        .withColumn("_present", F.array_intersect(F.transform("_words", F.lower), F.array(*map(F.lit, keywords()))))
+        .select("doc_id", F.size("_words").cast("long").alias("n_words"), "_present", normal.alias("_normal"))
         .withColumn("_base", F.when(F.col("_normal").isNotNull(), F.filter(base, lambda b: b["n"] > 0)))
-        .withColumn("_more", F.when(F.col("_normal").isNotNull(), let(detections(F.col("_normal")), surviving)))
+        .withColumn("_more", F.when(F.col("_normal").isNotNull(), let(detections(F.col("_normal"), F.col("_present")), surviving)))
     )
 
     def field(of: str, name: str) -> Column:

@@ -96,6 +96,16 @@ def test_license_phrases(docs, texts):
     assert licenses.scan(docs).orderBy(F.desc("doc_id")).first().labels == "apache-2,cc-by-nc,isc,mit"
 
 
+def test_every_license_name_is_found(spark):
+    names = [(label, phrase) for label, (name, _) in licenses.LICENSES.items() for phrase in licenses.phrases(name)]
+    texts = [(label, f"Released under {phrase}") for label, phrase in names]
+    texts += [("gpl", "released under the GNU GPL"), ("apache-2", "Available under Apache 2.0"), ("bsd-3", "3-clause BSD"),
+              ("cc-by", "Creative Commons Attribution 4.0"), ("wtfpl", "WTFPL"), ("python-2", "PSF License"), ("beerware", "Beerware license")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.labels.split(",") for r in licenses.scan(docs).collect()}
+    assert [(t, found[i]) for i, t in enumerate(texts) if t[0] not in found[i]] == []
+
+
 def base_spans(text):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
