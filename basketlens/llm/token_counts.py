@@ -3,7 +3,8 @@
 A unigram tokenizer cuts a text into the vocabulary pieces with the greatest
 total score.  To count them, an Aho-Corasick automaton lists every piece that
 occurs in the text, and a Viterbi pass over the end positions carries only the
-best score and the number of pieces on the way to it.
+best score and the number of pieces on the way to it.  The score of a piece is its
+log probability, learnt from how often it occurs in all documents.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ import os
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from basketlens.llm.corpus import Memo, documents, rows_in
@@ -36,7 +39,7 @@ class Vocabulary:
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
-    """The ordinary pieces of a SentencePiece model, with their scores as log probabilities."""
+    """The ordinary pieces of a SentencePiece model, with the model's own scores."""
     model = SentencePieceProcessor(model_file=model_file)
     ids = range(model.get_piece_size())
     plain = (i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)))
@@ -44,6 +47,32 @@ def read_vocabulary(model_file: str) -> Vocabulary:
                       any(model.is_byte(i) for i in ids))
 
 
+def piece_counts(docs: DataFrame, model_file: str) -> dict[str, int]:
+    """How often each piece occurs in all texts as the model itself cuts them."""
+    with open(model_file, "rb") as file:
+        proto = file.read()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = SentencePieceProcessor(model_proto=proto)
+        seen = np.zeros(model.get_piece_size(), np.int64)
+        for batch in rows_in(batches):
+            for text in batch.column(0).to_pylist():
+                seen += np.bincount(model.encode(text or ""), minlength=len(seen)) if text else 0
+        ids = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([model.id_to_piece(i) for i in ids.tolist()], pa.string()), pa.array(seen[ids])], ["piece", "n"])
+
+    counted = docs.select("text").mapInArrow(run, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    return {r["piece"]: r["n"] for r in counted.collect()}
+
+
+def learnt(vocabulary: Vocabulary, counts: Mapping[str, int]) -> Vocabulary:
+    """The same pieces with log probabilities from their counts, each of which is one greater so that none is ruled out."""
+    n = {piece: counts.get(piece, 0) + 1 for piece, _ in vocabulary.pieces}
+    total = sum(n.values())
+    return Vocabulary(tuple((piece, math.log(k / total)) for piece, k in n.items()), vocabulary.bytes_for_unknown)
+
+
 class Counter:
     """Counts pieces of texts by the tokenizer's rules.
 
@@ -140,6 +169,10 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Tokens of every document under the 32,000-piece vocabulary."""
+    """Tokens of every document under the 32,000-piece vocabulary, with probabilities from the same documents.
+
+    The model file comes from pair merging: its scores are ranks, so only its pieces are used.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return count_tokens(documents(spark, source), read_vocabulary(model))
+    docs = documents(spark, source)
+    return count_tokens(docs, learnt(read_vocabulary(model), piece_counts(docs, model)))

@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from basketlens.llm import (
@@ -229,6 +230,17 @@ def test_token_counts():
         assert counter.count(text) == len(exact.encode(marked, add_special_tokens=False).ids)
 
 
+def test_token_probabilities_come_from_the_documents(spark, sf001):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = [r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()]
+    own = sum(map(len, SentencePieceProcessor(model_file=file).encode(texts)))
+    docs = token_counts.document_token_counts(spark, sf001)
+    # the likeliest pieces are about as many as those that the model's merges give
+    assert abs(docs.agg(F.sum("n_tokens")).first()[0] / own - 1) < 0.03
+    vocabulary = token_counts.learnt(token_counts.Vocabulary((("a", -5.0), ("b", -1.0)), False), {"a": 2})
+    assert np.allclose([score for _, score in vocabulary.pieces], np.log([3 / 4, 1 / 4]))
+
+
 def test_packing_round_trip(docs, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     exact = Tokenizer.from_file(file)
