@@ -2,12 +2,14 @@
 
 Targets say which share of all tokens each source, language or topic should
 have.  Token totals of every combination of classes are raked, one margin after
-the other, until all margins meet their targets.  The factor of a combination
-then becomes the probability with which its documents are kept.
+the other, until all margins meet their targets.  The factor of a combination,
+at most 1, is the probability with which its documents are kept.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +20,12 @@ from basketlens.llm.corpus import WORD_SPACE, documents, whole_text
 OTHER = "(other)"       # every class without a target of its own
 ROUNDS = 200
 CLOSE = 1e-9            # greatest relative distance of a margin from its target
+MISSED = 0.01           # relative distance from which a target counts as missed
+TOO_SMALL = 0.25        # classes with less than this part of their target do not limit the mix
 SEED = 17
 
+log = logging.getLogger(__name__)
+
 Targets = Mapping[str, Mapping[str, float]]
 
 # What a document is about, by words that its topic cannot do without.
@@ -53,29 +59,39 @@ def margin_class(column: str, targets: Mapping[str, float]) -> Column:
     return F.when(F.col(column).isin(*targets), F.col(column)).otherwise(OTHER) if targets else F.lit(OTHER)
 
 
-def rake(tokens: Mapping[tuple[str, ...], float], targets: Targets) -> dict[tuple[str, ...], float]:
-    """A factor for each combination of classes, so that the weighted tokens meet all targets.
+def margin(cells: Mapping[tuple[str, ...], float], axis: int) -> dict[str, float]:
+    """Totals of the classes on one margin."""
+    have: dict[str, float] = {}
+    for cell, n in cells.items():
+        have[cell[axis]] = have.get(cell[axis], 0.0) + n
+    return have
+
+
+def wanted_shares(tokens: Mapping[tuple[str, ...], float], targets: Targets) -> list[dict[str, float]]:
+    """The share of all tokens that each class should have, for every margin.
 
-    Shares refer to all tokens.  Classes without a target get what the targets leave, or
-    keep the share they have if that is nothing; shares of classes without tokens are
-    spread over the others.
+    Classes without a target get what the targets leave, or keep the share they have if
+    that is nothing; shares of classes without tokens are spread over the others.
     """
     total = sum(tokens.values())
     wanted = []
     for axis, shares in enumerate(targets.values()):
-        have: dict[str, float] = {}
-        for cell, n in tokens.items():
-            have[cell[axis]] = have.get(cell[axis], 0.0) + n
+        have = margin(tokens, axis)
         goal = {c: shares[c] for c, n in have.items() if c != OTHER and n}
         if have.get(OTHER):
             left = 1 - sum(shares.values())
             goal[OTHER] = left if left > 1e-6 else have[OTHER] / total
         scale = sum(goal.values())
-        wanted.append({c: total * share / scale for c, share in goal.items()} if scale else {})
+        wanted.append({c: share / scale for c, share in goal.items()} if scale else {})
+    return wanted
+
+
+def fit(tokens: Mapping[tuple[str, ...], float], goals: list[dict[str, float]], most: float) -> dict[tuple[str, ...], float]:
+    """A factor up to ``most`` for each combination of classes, so that the weighted tokens of all classes meet their goals."""
     factor = dict.fromkeys(tokens, 1.0)
     for _ in range(ROUNDS):
         worst = 0.0
-        for axis, goal in enumerate(wanted):
+        for axis, goal in enumerate(goals):
             have = dict.fromkeys(goal, 0.0)
             for cell, n in tokens.items():
                 if n:
@@ -83,17 +99,66 @@ def rake(tokens: Mapping[tuple[str, ...], float], targets: Targets) -> dict[tupl
             step = {c: goal[c] / have[c] if have[c] else 1.0 for c in goal}
             worst = max([worst, *(abs(s - 1) for s in step.values())])
             for cell, n in tokens.items():
-                factor[cell] *= step[cell[axis]] if n else 1.0
+                factor[cell] = min(most, factor[cell] * step[cell[axis]]) if n else 1.0
         if worst < CLOSE:
             break
     return factor
 
 
+def rake(tokens: Mapping[tuple[str, ...], float], targets: Targets) -> dict[tuple[str, ...], float]:
+    """A factor for each combination of classes, so that the weighted tokens meet all targets and stay as many."""
+    total = sum(tokens.values())
+    return fit(tokens, [{c: total * s for c, s in shares.items()} for shares in wanted_shares(tokens, targets)], math.inf)
+
+
+def supplied(have: Mapping[str, float], shares: Mapping[str, float], size: float) -> dict[str, float]:
+    """Tokens of each class in a mix of ``size``: classes with too few give all, and the others fill their place."""
+    whole: set[str] = set()
+    while True:
+        free = sum(s for c, s in shares.items() if c not in whole)
+        left = size - sum(have[c] for c in whole)
+        goal = {c: have[c] if c in whole else left * s / free for c, s in shares.items()}
+        short = {c for c in goal if c not in whole and goal[c] > have[c]}
+        if not short:
+            return goal
+        whole |= short
+
+
+def probabilities(
+    tokens: Mapping[tuple[str, ...], float], targets: Targets,
+) -> tuple[dict[tuple[str, ...], float], dict[tuple[str, str], tuple[float, float]]]:
+    """The share to keep of each combination of classes, and the targets that cannot be met.
+
+    The mix is as large as all classes can supply.  One with less than ``TOO_SMALL`` of
+    what its target asks of the whole corpus does not hold back the others: it is kept
+    whole.  Missed targets are named by column and class, with the share reached and the
+    one wanted.
+    """
+    total = sum(tokens.values())
+    wanted = wanted_shares(tokens, targets)
+    have = [margin(tokens, axis) for axis in range(len(wanted))]
+    enough = [h[c] / s for h, shares in zip(have, wanted) for c, s in shares.items() if s and h[c] >= TOO_SMALL * s * total]
+    size = min([total, *enough])
+    while True:
+        goals = [supplied(h, shares, size) for h, shares in zip(have, wanted)]
+        keep = fit(tokens, goals, 1.0)
+        kept = {cell: n * keep[cell] for cell, n in tokens.items()}
+        got = [margin(kept, axis) for axis in range(len(wanted))]
+        met = all(abs(g[c] - n) <= MISSED * n for g, goal in zip(got, goals) for c, n in goal.items())
+        if met or 0.9 * size < TOO_SMALL * total:
+            break
+        size *= 0.9         # some combination has too few tokens for a mix of this size
+    reached = sum(kept.values()) or 1.0
+    return keep, {(column, c): (g[c] / reached, s) for column, g, shares in zip(targets, got, wanted)
+                  for c, s in shares.items() if abs(g[c] / reached - s) > 2 * MISSED * s}
+
+
 def calibrated(docs: DataFrame, targets: Targets, tokens: Column, seed: int = SEED) -> DataFrame:
     """``docs`` with ``n_tokens``, ``probability`` and ``kept``.
 
-    Probabilities are proportional to the raked factors, the greatest being 1, so
-    the kept tokens meet the targets in expectation and no document is repeated.
+    The kept tokens meet the targets in expectation and no document is repeated.
+    Classes that are far too small for their target are kept whole, and a warning
+    names all targets that are missed.
     Whether one is kept depends on its ``doc_id`` alone: reruns agree, and rows
     with equal ids share their fate.  Null classes and those without a target are
     one class; texts without tokens take the factor of their class.  The driver
@@ -105,10 +170,11 @@ def calibrated(docs: DataFrame, targets: Targets, tokens: Column, seed: int = SE
     for margin, (column, shares) in zip(margins, targets.items()):
         classed = classed.withColumn(margin, margin_class(column, shares))
     totals = {tuple(r[:-1]): float(r[-1]) for r in classed.groupBy(*margins).agg(F.sum("n_tokens")).collect()}
-    factor = rake(totals, targets)
-    most = max((f for cell, f in factor.items() if totals[cell]), default=1.0)
-    table = F.create_map(*[F.lit(v) for cell, f in factor.items() for v in ("\n".join(cell), min(1.0, f / most))]) \
-        if factor else F.lit(None).cast("map<string,double>")
+    keep, missed = probabilities(totals, targets)
+    for (column, name), (share, wanted) in missed.items():
+        log.warning("%s %s gets %.4f of all tokens instead of %.4f", column, name, share, wanted)
+    table = F.create_map(*[F.lit(v) for cell, p in keep.items() for v in ("\n".join(cell), p)]) \
+        if keep else F.lit(None).cast("map<string,double>")
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     return (
         classed.withColumn("probability", F.element_at(table, F.concat_ws("\n", *margins)))

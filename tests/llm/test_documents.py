@@ -149,6 +149,16 @@ def test_mix_meets_its_targets(spark):
     assert abs(kept.where("source = 'a'").count() / kept.count() - 0.25) < 0.02
 
 
+def test_a_tiny_source_does_not_empty_the_mix():
+    targets = {"source": {f"s{i}": 0.05 for i in range(20)}, "lang": {"en": 0.6, "de": 0.4}}
+    tokens = {(f"s{i}", lang): n / (100 if i == 19 else 1) for i in range(20) for lang, n in (("en", 700.0), ("de", 300.0))}
+    keep, missed = mixing.probabilities(tokens, targets)
+    kept = {cell: n * keep[cell] for cell, n in tokens.items()}
+    assert sum(kept.values()) > 0.7 * sum(tokens.values()) and max(keep.values()) <= 1
+    assert keep["s19", "de"] == 1 and ("source", "s19") in missed and not any(column == "lang" for column, _ in missed)
+    assert math.isclose(mixing.margin(kept, 1)["de"], 0.4 * sum(kept.values()), rel_tol=0.01)
+
+
 def test_near_duplicates(docs, texts):
     sets = {}
     for i, text in texts.items():
