@@ -44,7 +44,18 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*+")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+
+# Characters of a bank account number, and the countries whose accounts have so many.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = re.compile(r"\b(?:" + "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+    + (f" ?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+    for length, countries in ACCOUNT_LENGTHS.items()) + r")\b")
 _NATIONAL = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(r"\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])")
 
@@ -110,7 +121,13 @@ def phones(text: str) -> Iterator[tuple[int, int]]:
 
 
 def accounts(text: str) -> Iterator[tuple[int, int]]:
-    return (m.span() for m in _IBAN.finditer(text) if mod97(m.group().replace(" ", "")))
+    """Bank accounts of their country's length; one may begin within a span that fails the check."""
+    m = _IBAN.search(text)
+    while m:
+        good = mod97(m.group().replace(" ", ""))
+        if good:
+            yield m.span()
+        m = _IBAN.search(text, m.end() if good else m.start() + 1)
 
 
 def matches_of(pattern: re.Pattern) -> Callable[[str], Iterator[tuple[int, int]]]:

@@ -130,6 +130,14 @@ def test_personal_data_by_plain_patterns():
     assert not [s for s in pii.find("bank account GB83 WEST 1234 5698 7654 32") if s.kind == "iban"]
 
 
+@pytest.mark.parametrize("account, after", [
+    ("AT611904300234573201", " BIC OPSKATWW"), ("BE68 5390 0754 7034", " EUR"), ("ES9121000418450200051332", " BANK"),
+    ("GB82 WEST 1234 5698 7654 32", " OK"), ("NO9386011117947", "")])
+def test_accounts_end_where_their_country_says(account, after):
+    """Published example accounts, not real ones, with invented words around them."""
+    assert pii.mask(f"bank DE12 {account}{after}") == f"bank DE12 <IBAN>{after}"
+
+
 def test_masking(docs, texts):
     out = {r.doc_id: r.text for r in pii.masked(docs).collect()}
     assert out[len(texts) - 2] == "mail <EMAIL>, <IP>, <CARD> or <PHONE>"
