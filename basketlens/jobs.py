@@ -9,6 +9,7 @@ snapshot's reporting date.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,16 @@ from basketlens.config import REPORT_DATE
 from basketlens.plans import (
     behaviour,
     churn,
+    deliveries,
     estimates,
+    history,
+    late_risk,
     models,
+    offers,
     orders,
     quality,
     report_run,
+    returning,
     rfm,
     sellers,
     summary,
@@ -110,31 +116,59 @@ def rfm_score_grid(spark: SparkSession, source: str, as_of: date = REPORT_DATE)
 
 # Published summary ---------------------------------------------------------
 
+def _stored_table(spark: SparkSession, name: str, source: str) -> str:
+    """Where a table computed from ``source`` outlives the session: a folder in the warehouse."""
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{digest}"
+
+
 def rfm_delivery_values(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Per person RFM values and mean delivery delay over fully dated lines."""
     return summary.rfm_delivery_values(tables(spark, source), as_of)
 
 
-def customer_summary(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Compute and publish the customer summary; returns the published view."""
-    return summary.publish_summary(summary.customer_summary(tables(spark, source), as_of))
+def customer_summary(spark: SparkSession, source: str, as_of: date = REPORT_DATE,
+                     target: str | None = None) -> DataFrame:
+    """The published customer summary, read from the table stored below ``target``.
+
+    It is computed if that table has none for the date or the exports have changed.
+    """
+    return history.published_summary(
+        tables(spark, source), as_of, target or _stored_table(spark, "customer_summary", source))
 
 
-def priority_actions(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Publish the summary, then rank its groups by revenue from the published view."""
-    customer_summary(spark, source, as_of)
-    return summary.priority_actions(summary.read_summary(spark))
+def priority_actions(spark: SparkSession, source: str, as_of: date = REPORT_DATE,
+                     target: str | None = None) -> DataFrame:
+    """The published summary's groups ranked by revenue."""
+    return summary.priority_actions(customer_summary(spark, source, as_of, target))
 
 
 def retention_campaign_lists(spark: SparkSession, source: str, as_of: date = REPORT_DATE,
                              target: str | None = None) -> DataFrame:
     """Campaign target lists from the published summary, written below ``target`` in one folder each."""
-    customer_summary(spark, source, as_of)
-    lists = summary.retention_campaign_lists(summary.read_summary(spark))
+    lists = summary.retention_campaign_lists(customer_summary(spark, source, as_of))
     summary.write_campaign_lists(lists, target or _job_folder(spark, "campaigns", source))
     return lists
 
 
+def customer_summary_history(spark: SparkSession, source: str, dates: Sequence[date] = history.SNAPSHOT_DATES,
+                             target: str | None = None) -> DataFrame:
+    """The customer summary as known on each date, from the table stored below ``target``."""
+    return history.customer_summary_history(
+        tables(spark, source), dates, target or _stored_table(spark, "customer_summary_history", source))
+
+
+def lost_champions(spark: SparkSession, source: str, dates: Sequence[date] = history.SNAPSHOT_DATES,
+                   target: str | None = None) -> DataFrame:
+    """Former Champions in the stored summaries who no longer are on the last of ``dates``."""
+    return history.lost_champions(customer_summary_history(spark, source, dates, target), max(dates))
+
+
+def at_risk_product_offers(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Five products to offer each At Risk person."""
+    return offers.at_risk_product_offers(tables(spark, source), customer_summary(spark, source, as_of))
+
+
 def promising_followup_list(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Promising persons 30 to 60 days after their first purchase."""
     wide = summary.customer_summary_wide(tables(spark, source), as_of)
@@ -462,6 +496,33 @@ def customer_value_forecast(spark: SparkSession, source: str, as_of: date = REPO
     return models.customer_value_forecast(tables(spark, source), as_of)
 
 
+def late_delivery_risk(spark: SparkSession, source: str, cutoff: date = late_risk.CUTOFF) -> DataFrame:
+    """Each order's chance, when placed, of arriving after its promised date."""
+    return late_risk.late_delivery_risk(tables(spark, source), cutoff)
+
+
+# Returning buyers and deliveries -------------------------------------------
+
+def repurchase_curve(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Share of buyers not back after each number of days."""
+    return returning.repurchase_curve(tables(spark, source), as_of)
+
+
+def late_first_delivery_effect(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Buyers who return after a late first delivery, against punctual peers."""
+    return returning.late_first_delivery_effect(tables(spark, source), as_of)
+
+
+def late_delivery_causes(spark: SparkSession, source: str) -> DataFrame:
+    """Late orders per state by who caused the delay."""
+    return deliveries.late_delivery_causes(tables(spark, source))
+
+
+def overdue_open_orders(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Open orders past their promised date with the buyer's segment."""
+    return deliveries.overdue_open_orders(tables(spark, source), customer_summary(spark, source, as_of), as_of)
+
+
 # Sellers -------------------------------------------------------------------
 
 def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:

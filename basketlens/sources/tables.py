@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.sources.schemas import SCHEMAS, TABLE_NAMES
 
@@ -36,6 +38,17 @@ class Tables:
         return Tables(**merged)
 
 
+def known_before(t: Tables, day: date) -> Tables:
+    """The tables as known at the start of ``day``: orders exported and reviews answered before it.
+
+    Customer records, order lines and products carry no time and stay as they are.
+    """
+    return t.replace(
+        purchases=t.purchases.where(F.col("exported_at") < F.lit(day)),
+        reviews=t.reviews.where(F.col("review_answer_timestamp") < F.lit(day)),
+    )
+
+
 def table_path(source: str, name: str, fmt: str = "parquet") -> str:
     """Location of one table below ``source``: ``<source>/<name>.<fmt>``."""
     return f"{source.rstrip('/')}/{name}.{fmt}"

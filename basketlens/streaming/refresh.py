@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DateType,
     DecimalType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -35,6 +34,7 @@ from pyspark.sql.types import (
 from basketlens.plans.orders import persons, totals_of, with_person
 from basketlens.plans.summary import (
     SUMMARY_COLUMNS,
+    SUMMARY_SCHEMA,
     SUMMARY_VIEW,
     person_delivery_aggregates,
     summary_from_values,
@@ -54,21 +54,6 @@ PERSON_SUMS = StructType([
     StructField("days", LongType()),
 ])
 
-SUMMARY_SCHEMA = StructType([
-    StructField("customer_unique_id", StringType()),
-    StructField("recency_days", IntegerType()),
-    StructField("frequency", LongType()),
-    StructField("monetary", DecimalType(38, 2)),
-    StructField("avg_delivery_delta", DecimalType(38, 1)),
-    StructField("r_score", IntegerType()),
-    StructField("f_score", IntegerType()),
-    StructField("m_score", IntegerType()),
-    StructField("rfm_combined", StringType()),
-    StructField("rfm_segment", StringType()),
-    StructField("churn_status", StringType()),
-    StructField("delivery_bucket", StringType()),
-])
-
 
 class SummaryRefresh:
     """Keeps ``customer_summary`` current over batches of exported order rows."""
