@@ -1,8 +1,10 @@
 """Products to offer each person, learned from what all persons bought.
 
 A matrix factorisation describes every person and product by a few numbers,
-such that their product is high for what was bought.  All products a person has
-not bought are scored, block by block, and the best are offered.
+such that their product is high for what was bought.  How far a product's general
+popularity adds to that is learned as well, from purchases that were held back.
+All products a person has not bought are scored, block by block, and the best are
+offered.
 """
 
 from __future__ import annotations
@@ -25,18 +27,23 @@ from basketlens.sources.tables import Tables
 logger = logging.getLogger(__name__)
 
 OFFERS = 5
-RANK = 16               # numbers that describe a person or product
+RANK = 8                # numbers that describe a person or product
+WEIGHTS = (0.0, 0.3, 3.0, 100.0)        # of popularity, from none to little else
 BLOCK = 2048            # persons, and products, that are scored against each other at a time
 HELD_BACK = 5           # one person in so many has a purchase held back to measure the offers
 
 
 @dataclass(frozen=True)
 class HitRates:
-    """Share of held-back purchases that were among the offers, and among the most-bought products."""
+    """Share of held-back purchases that were among the offers, and among the most-bought products.
+
+    ``weight`` of popularity did best on one half of the persons; both shares are of the other half.
+    """
 
     persons: int
     learned: float
     most_bought: float
+    weight: float
 
 
 def bought_products(t: Tables) -> DataFrame:
@@ -102,10 +109,22 @@ def best_unbought(users: DataFrame, items: DataFrame, bought: DataFrame, offers:
 
 
 def factors(bought: DataFrame, rank: int = RANK, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Vectors of all users and items, learned from the pairs that were bought."""
-    model = ALS(rank=rank, maxIter=10, regParam=0.1, alpha=10.0, implicitPrefs=True, userCol="user", itemCol="item",
+    """Vectors of all users and items, learned from the pairs that were bought.
+
+    The last number of an item is its buyers' share of those of the most-bought one.
+    """
+    model = ALS(rank=rank, maxIter=10, regParam=0.01, alpha=1.0, implicitPrefs=True, userCol="user", itemCol="item",
                 ratingCol="bought", seed=seed).fit(bought.withColumn("bought", F.lit(1.0)))
-    return model.userFactors, model.itemFactors
+    buyers = bought.groupBy(F.col("item").alias("id")).agg(F.count("*").alias("n"))
+    most = buyers.agg(F.max("n")).first()[0]
+    popularity = F.array((F.col("n") / most).cast("float"))
+    items = model.itemFactors.join(buyers, "id").select("id", F.concat("features", popularity).alias("features"))
+    return materialize(model.userFactors), materialize(items)
+
+
+def weighted(users: DataFrame, weight: float) -> DataFrame:
+    """Users that give popularity the weight ``weight``."""
+    return users.select("id", F.concat("features", F.array(F.lit(weight).cast("float"))).alias("features"))
 
 
 def hit_rates(bought: DataFrame, offerable: DataFrame, offers: int = OFFERS) -> HitRates:
@@ -119,20 +138,25 @@ def hit_rates(bought: DataFrame, offerable: DataFrame, offers: int = OFFERS) ->
         (F.col("count") > 1) & (F.pmod(F.xxhash64("user"), F.lit(HELD_BACK)) == 0)).select("user")
     held = materialize(
         bought.join(several, "user").join(offerable.select("item"), "item")
-        .groupBy("user").agg(F.min_by("item", F.xxhash64("user", "item")).alias("item")))
+        .groupBy("user").agg(F.min_by("item", F.xxhash64("user", "item")).alias("item"))
+        .withColumn("half", F.pmod(F.xxhash64("user", F.lit("half")), F.lit(2)).cast("int")))
     rest = materialize(bought.join(held, ["user", "item"], "left_anti"))
-    persons = held.count()
-    if not persons:
-        return HitRates(0, 0.0, 0.0)
+    persons = dict(held.groupBy("half").count().collect())
+    if len(persons) < 2:
+        return HitRates(0, 0.0, 0.0, WEIGHTS[0])
+    users, items = factors(rest)
+    asked = users.join(held.select(F.col("user").alias("id")), "id")
+    choices = items.join(offerable.select(F.col("item").alias("id")), "id")
 
-    def rate(users: DataFrame, items: DataFrame) -> float:
-        asked = users.join(held.select(F.col("user").alias("id")), "id")
-        choices = items.join(offerable.select(F.col("item").alias("id")), "id")
-        return best_unbought(asked, choices, rest, offers).join(held, ["user", "item"]).count() / persons
+    def hits(users: DataFrame, choices: DataFrame) -> dict[int, int]:
+        found = best_unbought(users, choices, rest, offers).join(held, ["user", "item"])
+        return {0: 0, 1: 0} | dict(found.groupBy("half").count().collect())
 
-    counts = rest.groupBy(F.col("item").alias("id")).agg(F.array(F.count("*").cast("float")).alias("features"))
-    everyone = held.select(F.col("user").alias("id"), F.array(F.lit(1.0).cast("float")).alias("features"))
-    return HitRates(persons, rate(*factors(rest)), rate(everyone, counts))
+    tried = {weight: hits(weighted(asked, weight), choices) for weight in WEIGHTS}
+    weight = max(WEIGHTS, key=lambda w: tried[w][0])
+    popular = hits(asked.select("id", F.array(F.lit(1.0).cast("float")).alias("features")),
+                   choices.select("id", F.slice("features", -1, 1).alias("features")))
+    return HitRates(persons[1], tried[weight][1] / persons[1], popular[1] / persons[1], weight)
 
 
 def at_risk_product_offers(t: Tables, summary: DataFrame, offers: int = OFFERS) -> DataFrame:
@@ -154,6 +178,6 @@ def at_risk_product_offers(t: Tables, summary: DataFrame, offers: int = OFFERS)
                    rates.persons, 100 * rates.learned, 100 * rates.most_bought)
     users, items = factors(bought)
     targets = people.join(summary.where("rfm_segment = 'At Risk'").select(PERSON), PERSON).withColumnRenamed("user", "id")
-    best = best_unbought(users.join(targets, "id").select("id", "features"),
+    best = best_unbought(weighted(users.join(targets, "id"), rates.weight),
                          items.join(offerable.select(F.col("item").alias("id")), "id"), bought, offers)
     return best.join(people, "user").join(products, "item").select(PERSON, "rank", "product_id", "score")
