@@ -417,11 +417,11 @@ def quarantine_bad_rows(spark: SparkSession, source: str, target: str | None = N
 
 
 def current_orders_upsert(spark: SparkSession, source: str, target: str | None = None,
-                          batches: int = 8) -> DataFrame:
+                          days: int = upsert.PERIOD_DAYS) -> DataFrame:
     """Merge the exported order rows batch by batch into the current-orders table."""
     raw = tables(spark, source)
     return upsert.upsert_current_orders(
-        spark, raw.purchases, target or _job_folder(spark, "current_orders", source), batches
+        spark, raw.purchases, target or _job_folder(spark, "current_orders", source), days
     )
 
 
@@ -459,10 +459,10 @@ streaming_review_score_by_day = counters.streaming_review_score_by_day
 # Incremental summary and the full report run -------------------------------
 
 def incremental_customer_summary_refresh(spark: SparkSession, source: str, as_of: date = REPORT_DATE,
-                                         target: str | None = None, batches: int = 4) -> DataFrame:
+                                         target: str | None = None, days: int = upsert.PERIOD_DAYS) -> DataFrame:
     """Refresh the published customer summary over the exports in batches."""
     return refresh.refresh_in_batches(
-        spark, tables(spark, source), target or _job_folder(spark, "summary_refresh", source), as_of, batches
+        spark, tables(spark, source), target or _job_folder(spark, "summary_refresh", source), as_of, days
     )
 
 

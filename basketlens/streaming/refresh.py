@@ -9,7 +9,9 @@ State kept between batches, each a versioned table committed per batch id:
 
 A batch touches some orders; only the persons behind them (before and after
 the batch) are recomputed, from their delivered lines, and replaced in the
-per-person table.  Scores are whole-population tiles, so the summary itself is
+per-person table.  Order lines and customer records may arrive or change later
+than their orders: what each order's lines and person were is kept as well, and
+persons for whom that differs now are recomputed too.  Scores are whole-population tiles, so the summary itself is
 re-scored from the per-person table (person-sized work, never line-sized) and
 republished: the new version is written first and the view name is swapped
 to it in one catalog operation.  Replayed batches are skipped by id, and a
@@ -18,10 +20,12 @@ restart resumes from the committed state.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DecimalType,
@@ -31,7 +35,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from basketlens.plans.orders import persons, totals_of, with_person
+from basketlens.plans.orders import order_totals, persons, totals_of, with_person
 from basketlens.plans.summary import (
     SUMMARY_COLUMNS,
     SUMMARY_SCHEMA,
@@ -40,8 +44,9 @@ from basketlens.plans.summary import (
     summary_from_values,
     values_from_aggregates,
 )
+from basketlens.sources.snapshots import contents
 from basketlens.sources.tables import Tables
-from basketlens.sources.upsert import CurrentOrdersTable, export_batches
+from basketlens.sources.upsert import PERIOD_DAYS, CurrentOrdersTable, export_batches
 from basketlens.sources.versioned import VersionedTable
 
 PERSON_SUMS = StructType([
@@ -55,6 +60,15 @@ PERSON_SUMS = StructType([
 ])
 
 
+# What was known of each order apart from its exports.
+ORDER_FACTS = StructType([
+    StructField("order_id", StringType()),
+    StructField("customer_unique_id", StringType()),
+    StructField("order_total", DecimalType(38, 2)),
+    StructField("line_count", LongType()),
+])
+
+
 class SummaryRefresh:
     """Keeps ``customer_summary`` current over batches of exported order rows."""
 
@@ -67,6 +81,7 @@ class SummaryRefresh:
         target = target.rstrip("/")
         self.current = CurrentOrdersTable(spark, f"{target}/current")
         self.sums = VersionedTable(spark, f"{target}/persons", PERSON_SUMS)
+        self.facts = VersionedTable(spark, f"{target}/facts", ORDER_FACTS)
         self.summary = VersionedTable(spark, f"{target}/summary", SUMMARY_SCHEMA)
         self.people = persons(static.customers)
 
@@ -74,6 +89,46 @@ class SummaryRefresh:
         return orders.select("customer_id").join(self.people, "customer_id").select(
             "customer_unique_id").distinct()
 
+    def _sums_with(self, current: DataFrame, touched: DataFrame) -> DataFrame:
+        """The per-person sums, computed anew for the persons ``touched``."""
+        mine = with_person(current, self.static.customers).join(touched, "customer_unique_id", "left_semi")
+        fresh = person_delivery_aggregates(totals_of(mine, self.static.purchase_items))
+        return self.sums.current_or_empty().join(touched, "customer_unique_id", "left_anti").unionByName(fresh)
+
+    def _tables_digest(self) -> str:
+        every = {date.min: F.lit(True)}
+        people = contents(self.static.customers, ["customer_id", "customer_unique_id"], every)
+        lines = contents(self.static.purchase_items, ["order_id", "order_item_id", "price", "freight_value"], every)
+        return f"{people[date.min]} {lines[date.min]}"
+
+    def _facts_now(self) -> DataFrame:
+        orders = self.current.table.current_or_empty().select("order_id", "customer_id")
+        return orders.join(order_totals(self.static.purchase_items), "order_id", "left").join(
+            self.people, "customer_id", "left").select(
+                "order_id", "customer_unique_id", F.col("order_total").cast("decimal(38,2)").alias("order_total"), "line_count")
+
+    def follow_tables(self) -> bool:
+        """Recompute the persons whose order lines or customer records have changed since
+        :meth:`remember_tables`; call it before new batches.  False if nothing has."""
+        known = self.facts.committed()
+        if not self.sums.committed() or (known and known[-1]["batch"].startswith(f"{self._tables_digest()} ")):
+            return False
+        before = self.facts.current_or_empty()
+        now = self._facts_now().persist(StorageLevel.MEMORY_AND_DISK)
+        changed = now.exceptAll(before).unionByName(before.exceptAll(now)).select("order_id").distinct()
+        touched = now.unionByName(before).join(changed, "order_id", "left_semi").where(
+            "customer_unique_id is not null").select("customer_unique_id").distinct()
+        self.sums.commit(f"tables-{uuid.uuid4().hex}", self._sums_with(self.current.table.current_or_empty(), touched))
+        now.unpersist()
+        return True
+
+    def remember_tables(self) -> None:
+        """Keep what the order lines and customer records say now; call it after the last batch."""
+        name = f"{self._tables_digest()} {self.current.table.current_path()}"
+        known = self.facts.committed()
+        if not known or known[-1]["batch"].rsplit(" ", 1)[0] != name:
+            self.facts.commit(f"{name} {uuid.uuid4().hex}", self._facts_now())
+
     def apply(self, batch_id: str, rows: DataFrame) -> bool:
         """Apply one batch of exported order rows; False if it was applied before."""
         if self.current.table.applied(batch_id):
@@ -87,10 +142,7 @@ class SummaryRefresh:
                 before.join(keys, "order_id", "left_semi").unionByName(merged.join(keys, "order_id", "left_semi"))
             )
             if not self.sums.applied(batch_id):
-                mine = with_person(merged, self.static.customers).join(touched, "customer_unique_id", "left_semi")
-                fresh = person_delivery_aggregates(totals_of(mine, self.static.purchase_items))
-                kept = self.sums.current_or_empty().join(touched, "customer_unique_id", "left_anti")
-                self.sums.commit(batch_id, kept.unionByName(fresh))
+                self.sums.commit(batch_id, self._sums_with(merged, touched))
             self.current.table.commit(batch_id, merged)
             merged.unpersist()
         finally:
@@ -99,7 +151,7 @@ class SummaryRefresh:
 
     def publish(self) -> DataFrame:
         """Point the summary view at the summary of all applied batches as of the date, and return it."""
-        batches = self.current.table.committed()
+        batches = self.sums.committed()
         if batches:
             name = f"{batches[-1]['version']}@{self.as_of.isoformat()}"
             if not self.summary.applied(name):
@@ -116,16 +168,20 @@ class SummaryRefresh:
         def each(batch: DataFrame, epoch: int) -> None:
             self.apply(f"epoch-{epoch:010d}", batch)
             self.publish()
+        self.follow_tables()
         query = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
+        self.remember_tables()
         return self.publish()
 
 
 def refresh_in_batches(spark: SparkSession, t: Tables, target: str, as_of: date,
-                       batches: int = 8) -> DataFrame:
-    """Feed the stored exports to a refresh as ``batches`` export-time slices."""
+                       days: int = PERIOD_DAYS) -> DataFrame:
+    """Feed the stored exports to a refresh, in one batch for every ``days`` of export time."""
     refresh = SummaryRefresh(spark, t, target, as_of)
-    for batch_id, rows in export_batches(t.purchases, batches):
+    refresh.follow_tables()
+    for batch_id, rows in export_batches(t.purchases, days):
         refresh.apply(batch_id, rows)
+    refresh.remember_tables()
     return refresh.publish()

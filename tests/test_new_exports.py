@@ -36,15 +36,15 @@ def test_later_exports_are_merged(spark, odd_dir, tmp_path):
     whole = _exports(spark, odd_dir, tmp_path / "whole", every)
     orders, refreshed = str(tmp_path / "orders"), str(tmp_path / "refreshed")
 
-    first = jobs.current_orders_upsert(spark, part, orders, batches=3).count()
-    merged = jobs.current_orders_upsert(spark, whole, orders, batches=3)
+    first = jobs.current_orders_upsert(spark, part, orders, days=300).count()
+    merged = jobs.current_orders_upsert(spark, whole, orders, days=300)
     assert merged.count() > first
     assert _rows(merged.select(*CURRENT_COLUMNS)) == _rows(current_orders(every).select(*CURRENT_COLUMNS))
 
-    jobs.incremental_customer_summary_refresh(spark, part, REPORT_DATE, refreshed, batches=2)
+    jobs.incremental_customer_summary_refresh(spark, part, REPORT_DATE, refreshed, days=500)
     tables = load_tables(spark, whole)
     for as_of in (REPORT_DATE, date(2023, 8, 1), REPORT_DATE):
-        got = jobs.incremental_customer_summary_refresh(spark, whole, as_of, refreshed, batches=2)
+        got = jobs.incremental_customer_summary_refresh(spark, whole, as_of, refreshed, days=500)
         assert _rows(got) == _rows(summary.customer_summary(tables, as_of))
 
 

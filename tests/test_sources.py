@@ -75,14 +75,14 @@ def _single_pass(purchases):
 
 def test_upsert_matches_single_pass_any_batching(spark, odd_tables, tmp_path):
     want = _single_pass(odd_tables.purchases)
-    for n in (1, 3, 7):
-        got = upsert.upsert_current_orders(spark, odd_tables.purchases, str(tmp_path / f"b{n}"), batches=n)
+    for days in (2000, 350, 150):
+        got = upsert.upsert_current_orders(spark, odd_tables.purchases, str(tmp_path / f"b{days}"), days=days)
         assert sorted(map(tuple, got.collect()), key=str) == want
 
 
 def test_upsert_restart_and_rerun(spark, odd_tables, tmp_path):
     target = str(tmp_path / "restart")
-    slices = list(upsert.export_batches(odd_tables.purchases, 5))
+    slices = list(upsert.export_batches(odd_tables.purchases, 200))
     table = upsert.CurrentOrdersTable(spark, target)
     for batch_id, rows in slices[:2]:
         assert table.apply(batch_id, rows)
