@@ -6,8 +6,9 @@ task.  Value cut points (``percentile_approx``) cannot split ties the way
 and the exact rows at the tile boundaries are found with a distributed
 selection:
 
-1. range-partition the sort keys (one shuffle of three narrow columns) and
-   record each row's range partition; the result is persisted, and because the
+1. range-partition the sort keys of all orderings together (one shuffle of a few
+   narrow columns, whatever the number of orderings) and record each row's range
+   partition; the result is persisted, and because the
    range bounds belong to that one lineage, a recomputed partition lands in
    the same range;
 2. count rows per range (tiny: one row per partition) and locate the range
@@ -30,6 +31,7 @@ from collections.abc import Mapping
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, DoubleType, FractionalType
 
 from basketlens.session import (
     ensure_checkpoint_dir,
@@ -139,7 +141,7 @@ def exact_tiles(df: DataFrame, orderings: Mapping[str, tuple[str, bool]], tie_br
     ``orderings`` maps an output column to ``(measure, descending)``; ties are
     broken by ascending ``tie_break``, which must be unique and non-null.
 
-    The input is written once to the checkpoint folder and read per ordering;
+    The input is written once to the checkpoint folder;
     small jobs run while the plan is built.
     """
     spark = df.sparkSession
@@ -147,12 +149,25 @@ def exact_tiles(df: DataFrame, orderings: Mapping[str, tuple[str, bool]], tie_br
     n = base.count()
     ranks = tile_ends(n, tiles)
     parts = partitions or max(1, shuffle_partitions(spark))
+    keys = {name: _sort_keys(measure, descending, tie_break) for name, (measure, descending) in orderings.items()}
+    # the orderings are laid end to end, so that one range partitioning finds the boundaries of all
+    number = _number_type([base.schema[measure].dataType for measure, _ in orderings.values()])
+    laid = base.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_tile_ordering"), flag, value.cast(number).alias(VALUE), tie)
+        for i, (flag, value, tie) in enumerate(keys.values())])))
+    places = [i * n + rank for i in range(len(keys)) for rank in ranks]
+    cuts = _boundary_keys(laid, [F.col(c) for c in laid.columns], places, parts) if n else []
     out = base
-    for name, (measure, descending) in orderings.items():
-        keys = _sort_keys(measure, descending, tie_break)
-        cuts = _boundary_keys(base, keys, ranks, parts) if n else []
+    for i, (name, own) in enumerate(keys.items()):
         score = F.lit(1)
-        for cut in cuts:
-            score = score + F.when(_after(keys, cut), 1).otherwise(0)
+        for _, *cut in cuts[i * len(ranks):(i + 1) * len(ranks)]:
+            score = score + F.when(_after(own, cut), 1).otherwise(0)
         out = out.withColumn(name, score.cast("int"))
     return out
+
+
+def _number_type(types: list[DataType]) -> DataType:
+    """A type that holds the values of all measures exactly."""
+    if any(isinstance(t, FractionalType) and not isinstance(t, DecimalType) for t in types):
+        return DoubleType()
+    return DecimalType(38, max([t.scale for t in types if isinstance(t, DecimalType)], default=0))
