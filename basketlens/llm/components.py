@@ -15,7 +15,8 @@ def components(edges: DataFrame) -> DataFrame:
     it, and then its smaller neighbours, which at least halves long chains.  Edges
     shrink to stars; each round is written to the checkpoint folder.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # stored first, as each round reads its edges several times
+    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
