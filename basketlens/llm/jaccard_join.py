@@ -162,7 +162,9 @@ def classes(docs: DataFrame) -> DataFrame:
     region = components(close).withColumnsRenamed({"id": "doc_id", "component": "region"})
     region = region.union(region.select("region", "region").distinct())
     sized = region.join(region.groupBy("region").count(), "region")
-    texts = in_blocks(sized, "region", "doc_id", "count").join(docs.select("doc_id", "text"), "doc_id")
+    # stored, so that Spark knows how few these are when it plans the join with all texts
+    wanted = stored(in_blocks(sized, "region", "doc_id", "count"))
+    texts = wanted.join(docs.select("doc_id", "text"), "doc_id")
     label = components(grouped(texts, ["region", "part"], linked_ones, "a long, b long"))
 
     return (
