@@ -21,7 +21,8 @@ OTHER = "(other)"       # every class without a target of its own
 ROUNDS = 200
 CLOSE = 1e-9            # greatest relative distance of a margin from its target
 MISSED = 0.01           # relative distance from which a target counts as missed
-TOO_SMALL = 0.25        # classes with less than this part of their target do not limit the mix
+MAY_LACK = 0.1          # classes with up to this share of a margin's targets together do not limit the mix
+LEAST_MIX = 0.25        # of all tokens, unless whole classes are too small for it
 SEED = 17
 
 log = logging.getLogger(__name__)
@@ -124,30 +125,43 @@ def supplied(have: Mapping[str, float], shares: Mapping[str, float], size: float
         whole |= short
 
 
+def mix_size(have: Mapping[str, float], shares: Mapping[str, float]) -> float:
+    """The greatest mix for which all classes have enough tokens, but for some with small targets.
+
+    Classes that are scarcest for their target may lack tokens, as long as they hold
+    no more than ``MAY_LACK`` of the targets together.  However scarce they are, the
+    size does not depend on it, and it never jumps as a class grows.
+    """
+    lacking = 0.0
+    for size, share in sorted((have[c] / share, share) for c, share in shares.items() if share):
+        lacking += share
+        if lacking > MAY_LACK + 1e-9:
+            return size
+    return math.inf
+
+
 def probabilities(
     tokens: Mapping[tuple[str, ...], float], targets: Targets,
 ) -> tuple[dict[tuple[str, ...], float], dict[tuple[str, str], tuple[float, float]]]:
     """The share to keep of each combination of classes, and the targets that cannot be met.
 
-    The mix is as large as all classes can supply.  One with less than ``TOO_SMALL`` of
-    what its target asks of the whole corpus does not hold back the others: it is kept
-    whole.  Missed targets are named by column and class, with the share reached and the
-    one wanted.
+    The mix is as large as :func:`mix_size` allows; classes that lack tokens for it are
+    kept whole.  Missed targets are named by column and class, with the share reached and
+    the one wanted.
     """
     total = sum(tokens.values())
     wanted = wanted_shares(tokens, targets)
     have = [margin(tokens, axis) for axis in range(len(wanted))]
-    enough = [h[c] / s for h, shares in zip(have, wanted) for c, s in shares.items() if s and h[c] >= TOO_SMALL * s * total]
-    size = min([total, *enough])
+    size = min([total, *map(mix_size, have, wanted)])
     while True:
         goals = [supplied(h, shares, size) for h, shares in zip(have, wanted)]
         keep = fit(tokens, goals, 1.0)
         kept = {cell: n * keep[cell] for cell, n in tokens.items()}
         got = [margin(kept, axis) for axis in range(len(wanted))]
         met = all(abs(g[c] - n) <= MISSED * n for g, goal in zip(got, goals) for c, n in goal.items())
-        if met or 0.9 * size < TOO_SMALL * total:
+        if met or 0.98 * size < LEAST_MIX * total:
             break
-        size *= 0.9         # some combination has too few tokens for a mix of this size
+        size *= 0.98        # some combination has too few tokens for a mix of this size
     reached = sum(kept.values()) or 1.0
     return keep, {(column, c): (g[c] / reached, s) for column, g, shares in zip(targets, got, wanted)
                   for c, s in shares.items() if abs(g[c] / reached - s) > 2 * MISSED * s}
@@ -157,7 +171,7 @@ def calibrated(docs: DataFrame, targets: Targets, tokens: Column, seed: int = SE
     """``docs`` with ``n_tokens``, ``probability`` and ``kept``.
 
     The kept tokens meet the targets in expectation and no document is repeated.
-    Classes that are far too small for their target are kept whole, and a warning
+    Classes that are too small for their target are kept whole, and a warning
     names all targets that are missed.
     Whether one is kept depends on its ``doc_id`` alone: reruns agree, and rows
     with equal ids share their fate.  Null classes and those without a target are

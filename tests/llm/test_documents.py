@@ -167,6 +167,17 @@ def test_a_tiny_source_does_not_empty_the_mix():
     assert math.isclose(mixing.margin(kept, 1)["de"], 0.4 * sum(kept.values()), rel_tol=0.01)
 
 
+def test_the_mix_never_jumps_as_a_source_grows():
+    """One of twenty sources grows from nothing to its full target."""
+    targets = {"source": {f"s{i}": 0.05 for i in range(20)}, "lang": {"en": 0.6, "de": 0.4}}
+    sizes = []
+    for percent in range(0, 101, 2):
+        tokens = {(f"s{i}", lang): n * (percent / 100 if i == 7 else 1) for i in range(20) for lang, n in (("en", 600.0), ("de", 400.0))}
+        keep, _ = mixing.probabilities(tokens, targets)
+        sizes.append(sum(n * keep[cell] for cell, n in tokens.items()) / 20_000)
+    assert min(sizes) > 0.9 and max(abs(a - b) for a, b in zip(sizes, sizes[1:])) < 0.03
+
+
 def test_near_duplicates(docs, texts):
     sets = {}
     for i, text in texts.items():
