@@ -180,6 +180,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     documents give no rows; other columns are ignored.  ``doc_id`` must be unique.
     """
     every = stored(stretches(docs, length))
+    # most anchors occur once, and nothing can equal their stretches
+    shared = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    every = stored(every.join(shared, "anchor", "left_semi"))
     kinds = stored(every.groupBy("anchor", "digest").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "end")).alias("at")))
     contested = kinds.groupBy("anchor").agg(F.count("*").alias("count"), F.min("n").alias("least"))
