@@ -52,27 +52,29 @@ def anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def suffix_order(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Starts of the rotations of an array of symbols up to 256, in sorted order.
+    """Starts of the rotations of an array of small symbols, sorted by ``length`` symbols or more.
 
     Each pass doubles the prefix that is sorted by.  Also returned are the intervals of
     the longest such prefix within ``length``, as marks where they begin, and its size.
     """
     n = len(symbols)
+    dense = np.cumsum(np.bincount(symbols) > 0)[symbols] - 1
+    bits = int(dense.max()).bit_length() or 1
+    step = min(63 // bits, length)
     rank = np.zeros(n, np.int64)
-    for i in range(7):
-        rank = rank << 9 | np.roll(symbols, -i)
-    step, known, edge = 7, 0, np.zeros(n, bool)
+    for i in range(step):
+        rank = rank << bits | np.roll(dense, -i)
+    known, edge = 0, np.zeros(n, bool)
     while True:
         order = np.argsort(rank)
         ranked = rank[order]
         new = np.append(True, ranked[1:] != ranked[:-1])
         if step <= length:
             known, edge = step, new
-        place = np.cumsum(new)
-        if place[-1] == n or step >= n:
+        if step >= length or new.all():
             return order, edge, known
         rank = np.empty(n, np.int64)
-        rank[order] = place
+        rank[order] = np.cumsum(new)
         rank = rank * (n + 1) + np.roll(rank, -step)
         step *= 2
 
@@ -82,11 +84,15 @@ def repeated_starts(symbols: np.ndarray, length: int) -> np.ndarray:
     order, edge, known = suffix_order(symbols, length)
     first, before = symbols[order], symbols[order - 1]
     back = np.argsort(before, kind="stable").astype(np.int32)   # where each rotation's second symbol stands
-    new_symbol = first[1:] != first[:-1]
+    # an interval never grows again, so only rows that still agree with the row above are looked at
+    edge[1:] |= first[1:] != first[:-1]
+    same = np.flatnonzero(~edge)
+    above, here = back[same - 1], back[same]
     for _ in range(length - known):
-        interval = np.cumsum(edge, dtype=np.int32)[back]
-        np.not_equal(interval[1:], interval[:-1], out=edge[1:])
-        edge[1:] |= new_symbol
+        interval = np.cumsum(edge, dtype=np.int32)
+        agree = interval[above] == interval[here]
+        edge[same[~agree]] = True
+        same, above, here = same[agree], above[agree], here[agree]
     alone = edge & np.append(edge[1:], True)
     repeated = np.empty(len(symbols), bool)
     repeated[order] = ~alone
@@ -181,7 +187,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     every = stored(stretches(docs, length))
     # most anchors occur once, and nothing can equal their stretches
-    shared = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     every = stored(every.join(shared, "anchor", "left_semi"))
     kinds = stored(every.groupBy("anchor", "digest").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "end")).alias("at")))
