@@ -29,13 +29,15 @@ LICENSES = {
     "x11": ("x11", "x11"),
     "apache-1": ("apache(?: software)?(?: license)?(?: version)? 1(?: [01])?", "apache 1 1"),
     "apache-2": ("apache(?: software)?(?: license)?(?: version)? 2(?: 0)?", "apache 2 0"),
-    "gpl-2": ("(?:gnu )?general public license(?: version)? v?2(?: 0)?", "gpl 2 0"),
-    "gpl-3": ("(?:gnu )?general public license(?: version)? v?3(?: 0)?", "gpl 3 0"),
-    "gpl": ("gnu (?:gpl|general public license)", "gpl"),
-    "lgpl-2.1": ("(?:gnu )?lesser general public license(?: version)? v?2(?: 1)?", "lgpl 2 1"),
-    "lgpl-3": ("(?:gnu )?lesser general public license(?: version)? v?3(?: 0)?", "lgpl 3 0"),
-    "agpl-3": ("(?:gnu )?affero general public license(?: version)?(?: v?3)?(?: 0)?", "agpl 3 0"),
+    "gpl-2": ("(?:gnu )?(?:general public license(?: version)? v?2|gpl(?: version)? ?v?2)(?: 0)?", "gpl 2 0"),
+    "gpl-3": ("(?:gnu )?(?:general public license(?: version)? v?3|gpl(?: version)? ?v?3)(?: 0)?", "gpl 3 0"),
+    "gpl": ("(?:gnu )?gpl|gnu general public license", "gpl"),
+    "lgpl-2.1": ("(?:gnu )?(?:lesser general public license(?: version)? v?2|lgpl(?: version)? ?v?2)(?: 1)?", "lgpl 2 1"),
+    "lgpl-3": ("(?:gnu )?(?:lesser general public license(?: version)? v?3|lgpl(?: version)? ?v?3)(?: 0)?", "lgpl 3 0"),
+    "lgpl": ("(?:gnu )?(?:lgpl|lesser general public license)", "lgpl"),
+    "agpl-3": ("(?:gnu )?(?:affero general public license(?: version)?(?: v?3)?|agpl(?: ?v?3)?)(?: 0)?", "agpl 3 0"),
     "gfdl": ("(?:gnu )?free documentation license", "gfdl 1 3"),
+    "bsd": ("bsd", "bsd"),
     "bsd-2": ("(?:2|two) clause bsd|simplified bsd|bsd 2 clause", "bsd 2 clause"),
     "bsd-3": ("(?:3|three) clause bsd|(?:new|modified|revised) bsd|bsd 3 clause", "bsd 3 clause"),
     "bsd-4": ("(?:4|four) clause bsd|original bsd|bsd 4 clause", "bsd 4 clause"),
@@ -73,22 +75,35 @@ LICENSES = {
     "pddl-1": ("public domain dedication and license", "pddl 1 0"),
     "public-domain": ("public domain", "public domain"),
     "cc0": ("cc0(?: 1 0)?|creative commons zero", "cc0 1 0"),
-    "cc-by": ("cc by(?: [1-4] [05])?|creative commons attribution", "cc by 4 0"),
-    "cc-by-sa": ("cc by sa(?: [1-4] [05])?", "cc by sa 4 0"),
-    "cc-by-nd": ("cc by nd(?: [1-4] [05])?", "cc by nd 4 0"),
-    "cc-by-nc": ("cc by nc(?: [1-4] [05])?", "cc by nc 4 0"),
-    "cc-by-nc-sa": ("cc by nc sa(?: [1-4] [05])?", "cc by nc sa 4 0"),
-    "cc-by-nc-nd": ("cc by nc nd(?: [1-4] [05])?", "cc by nc nd 4 0"),
+    "cc-by": ("(?:cc by|creative commons attribution)(?: [1-4] [05])?", "cc by 4 0"),
+    "cc-by-sa": ("(?:cc by sa|creative commons attribution share ?alike)(?: [1-4] [05])?", "cc by sa 4 0"),
+    "cc-by-nd": ("(?:cc by nd|creative commons attribution no ?deriv(?:atives|s))(?: [1-4] [05])?", "cc by nd 4 0"),
+    "cc-by-nc": ("(?:cc by nc|creative commons attribution non ?commercial)(?: [1-4] [05])?", "cc by nc 4 0"),
+    "cc-by-nc-sa": ("(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)(?: [1-4] [05])?", "cc by nc sa 4 0"),
+    "cc-by-nc-nd": ("(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:atives|s))(?: [1-4] [05])?", "cc by nc nd 4 0"),
     "business-source": ("business source license", "busl 1 1"),
     "elastic-2": ("elastic license", "elastic 2 0"),
     "server-side": ("server side public license", "sspl 1 0"),
     "proprietary": ("all rights reserved", "licenseref proprietary"),
 }
 
-GRANT = "(?:licensed|released|distributed|available|published|provided|covered) under (?:the )?(?:terms of )?(?:the )?"
+# How the texts of some licenses begin, for copies that do not name them.
+OPENINGS = {
+    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software",
+    "boost-1": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software",
+    "isc": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted",
+    "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+}
+
+GRANT = "(?:licensed|released|distributed|available|published|provided|covered) under (?:the )?(?:terms of )?(?:the |an? )?"
 
 # Words that many texts hold; a phrase has another one as its keyword if it can.
-COMMON = {"license", "licence", "version", "public", "general", "software", "open", "free", "under", "common", "by"}
+COMMON = {
+    "license", "licence", "version", "public", "general", "software", "open", "free", "under", "common", "by", "the", "and",
+    "two", "three", "four", "zero", "clause", "new", "original", "modified", "revised", "simplified", "source", "server", "business",
+    "data", "database", "font", "academic", "development", "distribution", "foundation", "union", "university",
+}
 
 _NO_WORD = "\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F"
 
@@ -127,12 +142,15 @@ def phrases(pattern: str) -> list[str]:
 
 def keywords_of(pattern: str) -> tuple[str, ...]:
     """Words of which every text that the pattern matches has at least one."""
-    return tuple(sorted({max(p.split(), key=lambda w: (w not in COMMON, len(w))) for p in phrases(pattern)}))
+    def rarity(word: str) -> tuple[bool, bool, int]:
+        return word not in COMMON and any(map(str.isalpha, word)) and len(word) > 1, word in ("license", "licence"), len(word)
+
+    return tuple(sorted({max(p.split(), key=rarity) for p in phrases(pattern)}))
 
 
 def signatures() -> list[Signature]:
-    """Four signatures for each license: identifier tag, grant, named license, bare name."""
-    found = []
+    """Up to five signatures for each license: identifier tag, grant, named license, bare name, start of its text."""
+    found = [Signature(label, keywords_of(text), text, 3) for label, text in OPENINGS.items()]
     for label, (name, tag) in LICENSES.items():
         keywords = keywords_of(name)
         found += [
@@ -168,14 +186,16 @@ def detections(text: Column, present: Column) -> Column:
     none = F.array().cast("array<struct<start:int,end:int,priority:int,label:string>>")
 
     def places(rule: Column, parts: Column) -> Column:
-        whole = F.concat(F.lit("^ (?:"), rule["pattern"], F.lit(")(?= )"))
+        # a place may reach into the next part, so its words come from the whole text
+        said = F.regexp_extract_all(text, F.concat(F.lit("(?=( (?:"), rule["pattern"], F.lit(")) )")), F.lit(1))
         return F.aggregate(
-            F.slice(parts, 2, F.size(parts)),
+            F.zip_with(F.slice(parts, 2, F.size(parts)), said, lambda part, said: F.struct(
+                _words_in(part).alias("step"), _words_in(said).alias("length"))),
             F.struct(_words_in(parts[0]).alias("at"), none.alias("all")),
             lambda a, part: F.struct(
-                (a["at"] + _words_in(part)).alias("at"),
+                (a["at"] + part["step"]).alias("at"),
                 F.concat(a["all"], F.array(F.struct(
-                    a["at"].alias("start"), (a["at"] + _words_in(F.regexp_substr(part, whole))).alias("end"),
+                    a["at"].alias("start"), (a["at"] + part["length"]).alias("end"),
                     rule["priority"].alias("priority"), rule["label"].alias("label")))).alias("all")),
             lambda a: a["all"])
 

@@ -107,6 +107,36 @@ def test_every_license_name_is_found(spark):
     assert [(t, found[i]) for i, t in enumerate(texts) if t[0] not in found[i]] == []
 
 
+LICENSE_STATEMENTS = {
+    "Licensed under the GPL v3": "gpl-3",
+    "GPLv3": "gpl-3",
+    "GPL-3.0-or-later": "gpl-3",
+    "distributed under the GPL": "gpl",
+    "GNU Lesser General Public License": "lgpl",
+    "LGPLv2.1": "lgpl-2.1",
+    "AGPL-3.0": "agpl-3",
+    "BSD License": "bsd",
+    "SPDX-License-Identifier: BSD-3-Clause": "bsd-3",
+    "the 3-clause BSD license": "bsd-3",
+    "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+    "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+    "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and": "mit",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided": "bsd",
+    "Under the sun, the version of a general source for the public is free and open by 2": "",
+}
+
+
+def test_license_statements_get_exactly_their_label(spark):
+    docs = spark.createDataFrame(list(enumerate(LICENSE_STATEMENTS)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan(docs).collect()}
+    assert {text: found[i] for i, text in enumerate(LICENSE_STATEMENTS)} == LICENSE_STATEMENTS
+
+
+def test_common_words_let_no_text_through():
+    assert not licenses.COMMON - {"license", "licence"} & set(licenses.keywords())
+
+
 def base_spans(text):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
