@@ -3,13 +3,14 @@
 A matrix factorisation describes every person and product by a few numbers,
 such that their product is high for what was bought.  How far a product's general
 popularity adds to that is learned as well, from purchases that were held back.
-All products a person has not bought are scored, block by block, and the best are
-offered.
+Of all products a person has not bought the best are offered; blocks of products
+that cannot be among them are passed over.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,7 @@ OFFERS = 5
 RANK = 8                # numbers that describe a person or product
 WEIGHTS = (0.0, 0.3, 3.0, 100.0)        # of popularity, from none to little else
 BLOCK = 2048            # persons, and products, that are scored against each other at a time
+USERS = 1 << 15         # persons whose offers one task finds
 HELD_BACK = 5           # one person in so many has a purchase held back to measure the offers
 
 
@@ -63,44 +65,101 @@ def numbered(values: DataFrame, column: str, number: str) -> DataFrame:
         column, (F.col("_start") + F.col("_place").bitwiseAND((1 << 33) - 1)).cast("int").alias(number))
 
 
-def in_blocks(vectors: DataFrame, name: str) -> DataFrame:
-    """Rows of ``id``, ``features`` and ``most`` packed into blocks of at most ``BLOCK``."""
-    packed = vectors.groupBy(F.floor(F.col("id") / BLOCK).alias(name)).agg(F.collect_list(F.struct("id", "features", "most")).alias("v"))
-    return packed.select(name, F.transform("v", lambda r: r["id"]).alias(f"{name}_ids"),
-                         F.flatten(F.transform("v", lambda r: r["features"])).alias(f"{name}_features"),
-                         F.transform("v", lambda r: r["most"]).alias(f"{name}_most"))
+def best_of_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each user, as many of the best items of its ``task`` as ``most`` asks for.
 
-
-def best_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each person of a pair of blocks, as many of its best products as ``most`` asks for."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            users, u, most, items, v = (batch.column(i)[row].values.to_numpy(zero_copy_only=False) for i in range(5))
-            scores = u.reshape(len(users), -1) @ v.reshape(len(items), -1).T
-            most = np.minimum(most, len(items))
-            best = [np.argpartition(-own, n - 1)[:n] for own, n in zip(scores, most.tolist())]
-            at, found = np.repeat(np.arange(len(users)), most), np.concatenate(best)
+    The users of a task come first, then its items from the longest vector to the
+    shortest, so that later items seldom matter.
+    """
+    users, best, task = [], None, None
+
+    def vectors(rows: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        table = pa.Table.from_batches(rows)
+        flat = table["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        return table["id"].to_numpy(), flat.reshape(table.num_rows, -1), table["most"].to_numpy()
+
+    for whole in batches:
+        number = whole["task"].to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
+        for batch in (whole.slice(i, j - i) for i, j in zip(edges, edges[1:]) if j > i):
+            if batch["task"][0].as_py() != task:
+                if best:
+                    yield from best.rows()
+                users, best, task = [], None, batch["task"][0].as_py()
+            split = int(np.count_nonzero(batch["most"].to_numpy()))
+            if split:
+                users.append(batch.slice(0, split))
+            if users and split < batch.num_rows:
+                best = best or Best(*vectors(users))
+                for start in range(split, batch.num_rows, BLOCK):
+                    best.offer(*vectors([batch.slice(start, min(BLOCK, batch.num_rows - start))])[:2])
+    if best:
+        yield from best.rows()
+
+
+class Best:
+    """The best items so far of some users, of whom each keeps ``most``."""
+
+    def __init__(self, ids: np.ndarray, features: np.ndarray, most: np.ndarray):
+        order = np.argsort(most, kind="stable")         # users who keep equally many are handled together
+        self.ids, self.features, self.most = ids[order], features[order], most[order]
+        edges = np.flatnonzero(np.diff(self.most)) + 1
+        self.groups = [slice(i, j) for a, b in zip([0, *edges], [*edges, len(ids)])
+                       for i, j in ((k, min(k + BLOCK, b)) for k in range(a, b, BLOCK))]
+        self.scores = [np.full((g.stop - g.start, self.most[g.start]), -np.inf, np.float32) for g in self.groups]
+        self.items = [np.full(s.shape, -1, np.int32) for s in self.scores]
+
+    def offer(self, ids: np.ndarray, features: np.ndarray) -> None:
+        low, high, length = features.min(axis=0), features.max(axis=0), np.linalg.norm(features, axis=1).max()
+        for group, scores, items in zip(self.groups, self.scores, self.items):
+            own, least = self.features[group], scores.min(axis=1)
+            # no item of the block can score more than either of these; the margin is for rounding
+            reach = np.linalg.norm(own, axis=1) * length
+            bound = np.minimum(np.maximum(own * low, own * high).sum(axis=1), reach) + 1e-5 * reach
+            still = np.flatnonzero(bound >= least)
+            if not len(still):
+                continue
+            found = own[still] @ features.T
+            gains = found.max(axis=1) >= least[still]
+            still, found = still[gains], found[gains]
+            if not len(still):
+                continue
+            keep = scores.shape[1]
+            if found.shape[1] > keep:
+                top = np.argpartition(-found, keep - 1, axis=1)[:, :keep]
+                found, new = np.take_along_axis(found, top, axis=1), ids[top]
+            else:
+                new = np.broadcast_to(ids, found.shape)
+            both, names = np.hstack([scores[still], found]), np.hstack([items[still], new])
+            top = np.argpartition(-both, keep - 1, axis=1)[:, :keep]
+            scores[still], items[still] = np.take_along_axis(both, top, axis=1), np.take_along_axis(names, top, axis=1)
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        for group, scores, items in zip(self.groups, self.scores, self.items):
+            real = items.ravel() >= 0
             yield pa.RecordBatch.from_arrays(
-                [pa.array(users[at]), pa.array(items[found]), pa.array(scores[at, found].astype(float))], ["user", "item", "score"])
+                [pa.array(np.repeat(self.ids[group], scores.shape[1])[real]), pa.array(items.ravel()[real]),
+                 pa.array(scores.ravel()[real].astype(float))], ["user", "item", "score"])
 
 
 def best_unbought(users: DataFrame, items: DataFrame, bought: DataFrame, offers: int = OFFERS) -> DataFrame:
     """``user``, ``rank``, ``item`` and ``score`` of the best items that each user has not bought.
 
     ``users`` and ``items`` hold ``id`` and ``features``; ``bought`` the pairs
-    ``user`` and ``item``.  Of each block, a user keeps ``offers`` products more
-    than they ever bought, so enough are left when bought ones are taken out.
+    ``user`` and ``item``.  A user keeps ``offers`` products more than they ever
+    bought, so enough are left when bought ones are taken out.  Users are dealt to
+    tasks, each of which reads all items once and keeps only its users' best.
     """
     owned = bought.groupBy(F.col("user").alias("id")).count()
-    asked = users.join(owned, "id", "left").select("id", "features", (offers + F.coalesce("count", F.lit(0))).alias("most"))
-    choices = in_blocks(items.withColumn("most", F.lit(0)), "choice")
-    last = choices.agg(F.max("choice")).first()[0]
-    pairs = in_blocks(asked, "group").withColumn("choice", F.explode(F.sequence(F.lit(0), F.lit(-1 if last is None else last))))
-    if last is None:
-        pairs = pairs.where("false")
-    scored = pairs.join(choices, "choice").select(
-        "group_ids", "group_features", "group_most", "choice_ids", "choice_features"
-    ).mapInArrow(best_of_blocks, "user int, item int, score double")
+    asked = materialize(users.join(owned, "id", "left").select(
+        "id", "features", (offers + F.coalesce("count", F.lit(0))).cast("int").alias("most")))
+    tasks = max(1, math.ceil(asked.count() / USERS))
+    length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)
+    dealt = asked.select(F.pmod(F.xxhash64("id"), F.lit(tasks)).cast("int").alias("task"), F.lit(0.0).alias("place"), "*").unionByName(
+        items.select(F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"), (1 / (1 + length)).alias("place"),
+                     "id", "features", F.lit(0).alias("most")))
+    scored = dealt.repartitionByRange(tasks, "task").sortWithinPartitions("task", "place").select(
+        "task", "id", "features", "most").mapInArrow(best_of_tasks, "user int, item int, score double")
     order = Window.partitionBy("user").orderBy(F.desc("score"), "item")
     return (
         scored.join(bought, ["user", "item"], "left_anti")

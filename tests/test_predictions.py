@@ -78,3 +78,16 @@ def test_best_unbought_equals_a_full_search(spark, monkeypatch):
     want = [(i, rank, j) for i in range(20) for rank, j in enumerate(
         [j for j in np.argsort(-scores[i]).tolist() if (i, j) not in bought][:5], 1)]
     assert sorted((r.user, r["rank"], r.item) for r in found.collect()) == want
+
+
+def test_only_the_best_items_leave_the_search(spark, monkeypatch):
+    """However many blocks of items there are, each user keeps as many as may be offered."""
+    monkeypatch.setattr(offers, "BLOCK", 16)
+    random_ = np.random.default_rng(6)
+    u, v = random_.standard_normal((50, 4)).astype("float32"), random_.standard_normal((400, 4)).astype("float32")
+    best = offers.Best(np.arange(50, dtype="int32"), u, np.repeat([5, 8], 25).astype("int32"))
+    for start in range(0, 400, 16):
+        best.offer(np.arange(start, start + 16, dtype="int32"), v[start:start + 16])
+    found = [(user, item) for rows in best.rows() for user, item in zip(rows["user"].to_pylist(), rows["item"].to_pylist())]
+    want = [(i, j) for i, row in enumerate(u @ v.T) for j in np.argsort(-row)[:5 if i < 25 else 8].tolist()]
+    assert sorted(found) == sorted(want)
