@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.rounding import half_up_ratio
+from basketlens.operators import tiles
 from basketlens.operators.sequence import sequence_within_groups
 from basketlens.operators.tiles import exact_tiles, tile_ends
 
@@ -81,3 +82,15 @@ def test_half_up_ratio_matches_exact_decimal(spark):
         df = spark.createDataFrame(cases, "n long, d long")
         got = [r[0] for r in df.select(half_up_ratio(F.col("n"), F.col("d"), places)).collect()]
         assert got == want
+
+
+def test_tiles_of_a_table_too_large_to_sort(spark, monkeypatch):
+    """Boundaries are narrowed down first when more rows lie around them than are sorted."""
+    monkeypatch.setattr(tiles, "SORTED", 30)
+    monkeypatch.setattr(tiles, "SAMPLE", 50)
+    rng = random.Random(3)
+    df = _frame(spark, [(f"p{i:04d}", rng.choice([None, 1, 1, 1, 2]), Decimal(rng.randrange(10**5)) / 100) for i in range(3001)])
+    df = df.repartition(5)
+    got = exact_tiles(df, {"ta": ("a", True), "tb": ("b", False)}, "id").select("id", "ta", "tb")
+    want = df.select("id", F.ntile(5).over(Window.orderBy(F.desc_nulls_last("a"), "id")), F.ntile(5).over(Window.orderBy("b", "id")))
+    assert sorted(got.collect()) == sorted(want.collect())
