@@ -61,26 +61,23 @@ def rejected_rows(name: str, df: DataFrame) -> DataFrame:
     return df.where(_any_null(KEY_COLUMNS[name])).withColumn("reason", F.lit("null_key"))
 
 
-def load_counts(name: str, df: DataFrame) -> DataFrame:
-    """Read, rejected, duplicate and kept row counts of one table, from one scan."""
-    ok = ~_any_null(KEY_COLUMNS[name])
-    marked = df.withColumn("_ok", ok)
-    per_row = marked.groupBy(*df.columns, "_ok").agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.agg(
-        F.sum("_n").alias("rows_read"),
-        F.sum(F.when(~F.col("_ok"), F.col("_n")).otherwise(0)).alias("rows_rejected"),
-        F.sum(F.when(F.col("_ok"), F.col("_n") - 1).otherwise(0)).alias("rows_duplicate"),
-        F.count_if(F.col("_ok")).alias("rows_kept"),
-    ).select(
-        F.lit(name).alias("table_name"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("rows_read", "rows_rejected", "rows_duplicate", "rows_kept")],
+def load_counts(name: str, df: DataFrame, kept: DataFrame) -> DataFrame:
+    """Read, rejected, duplicate and kept row counts of one table with these ``kept`` rows."""
+    read = df.agg(F.count(F.lit(1)).alias("rows_read"),
+                  F.count_if(_any_null(KEY_COLUMNS[name])).alias("rows_rejected"))
+    return read.crossJoin(kept.agg(F.count(F.lit(1)).alias("rows_kept"))).select(
+        F.lit(name).alias("table_name"), "rows_read", "rows_rejected",
+        (F.col("rows_read") - F.col("rows_rejected") - F.col("rows_kept")).alias("rows_duplicate"), "rows_kept",
     )
 
 
-def load_report(t: Tables) -> DataFrame:
-    """Per table: rows read, rejected (null id), duplicate (extra exact copies), kept."""
-    return reduce(lambda a, b: a.unionByName(b), [load_counts(n, df) for n, df in t.as_dict().items()])
+def load_report(t: Tables, kept: Tables | None = None) -> DataFrame:
+    """Per table: rows read, rejected (null id), duplicate (extra exact copies), kept.
+
+    With the ``kept`` tables that a load has written, rows need not be compared again.
+    """
+    return reduce(lambda a, b: a.unionByName(b), [
+        load_counts(n, df, getattr(kept, n) if kept else kept_rows(n, df)) for n, df in t.as_dict().items()])
 
 
 def _with_reason_schema(name: str) -> StructType:
@@ -114,7 +111,7 @@ def load_order_tables(spark: SparkSession, source: str, target: str, fmt: str =
     return the per-table counts."""
     raw = load_tables(spark, source, fmt)
     write_loaded(raw, target)
-    return load_report(raw)
+    return load_report(raw, read_kept(spark, target))
 
 
 def read_kept(spark: SparkSession, target: str) -> Tables:

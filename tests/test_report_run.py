@@ -51,3 +51,23 @@ def test_replacing_purchases_drops_current(spark, odd_tables):
     assert with_current.current is not None
     assert with_current.replace(reviews=odd_tables.reviews).current is not None
     assert with_current.replace(purchases=odd_tables.purchases).current is None
+
+
+def test_stored_delivered_orders_are_not_joined_again(spark, odd_tables, monkeypatch):
+    """Analyses start from the delivered orders that a run holds, with the same results."""
+    from basketlens.plans import behaviour, churn, orders, rfm
+    from conftest import rows_of_spark
+
+    held = odd_tables.replace(delivered=orders.delivered_with_totals(odd_tables).persist())
+    analyses = {
+        "lifetime": behaviour.customer_lifetime_metrics,
+        "churn": lambda t: churn.churn_summary(t, REPORT_DATE),
+        "category": lambda t: churn.churn_by_category(t, REPORT_DATE, min_customers=1),
+        "earlier": lambda t: rfm.rfm_values(t, REPORT_DATE, purchased_before=REPORT_DATE.replace(year=2022)),
+    }
+    want = {name: rows_of_spark(analysis(odd_tables)) for name, analysis in analyses.items()}
+    monkeypatch.delattr(orders, "attach_person")
+    for name, analysis in analyses.items():
+        assert rows_of_spark(analysis(held)) == want[name], name
+    held.delivered.unpersist()
+    assert held.replace(customers=odd_tables.customers).delivered is None
