@@ -5,42 +5,41 @@ its own frequency, and an equal share for every word.  Every pair of neighbourin
 words has its own count.  How much each estimate counts depends on how often the
 word before was seen; expectation maximisation learns it from the pairs of a part
 of the training texts that was held back from the estimates.
+
+Texts are taken in blocks.  Each block asks once for the counts of its different
+words and pairs, so that neither a token nor a common word is ever sent by itself.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.corpus import documents, rows_in, stored, whole_text
+from basketlens.llm.corpus import documents, grouped, rows_in, stored, whole_text
 from basketlens.llm.hashing import sequence_hashes, word_hashes
+from basketlens.session import shuffle_partitions
 
 END = np.uint64(0)              # the token that closes every text
-FREQUENT = 1 << 18              # most words, and most pairs, whose counts every task holds; others are joined
+FREQUENT = 1 << 21              # how frequent the borders between ranges of keys are: one for so many tokens
 PRIOR = 0.1                     # added to each count in the base score
 TOKENS_AT_ONCE = 2_000_000
-HELD_OUT, HELD_BACK = 0, 1      # folds: not learnt from at all, and used only for the mixture
+HELD_OUT, HELD_BACK, LEARNT = 0, 1, 2       # folds: not learnt from at all, used only for the mixture, and all others
 SIZES = 64                      # a count's size is its number of binary digits
 STEPS = 4                       # likelihoods within this part of an octave are learnt from as one
 
+BLOCK = "block long, fold int, size long, ids array<long>, lengths array<long>, words binary, at binary"
+ASKED = "pair int, part int, block long, fold int, keys binary, n binary"
+ANSWERED = "pair int, part int, block long, n binary, early binary, distinct long"
 
-class Frequent(NamedTuple):
-    """The greatest counts of a table, by sorted key; ``absent`` is the count of other keys, -1 if not known."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    absent: int
-    distinct: int               # keys of the whole table
-    total: int                  # and the sum of their counts
 
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.counts[at], self.absent)
+def names(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
 
 
 def tokens_of(text: str) -> np.ndarray:
@@ -52,125 +51,139 @@ def pairs_of(words: np.ndarray) -> np.ndarray:
     return sequence_hashes(np.append(words[-1:], words), 2)
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes: all lowest bytes first, then all next ones, so that unused ones take no room."""
+    raw = numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    raw = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(raw.reshape(8, size).T).view(np.uint64).ravel()
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them, which are shorter."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data))
+
+
 def folded(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and one of ten folds that depends on ``doc_id`` alone; a null one is for training."""
-    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10, F.lit(2)).cast("int")
+    """``doc_id``, ``text`` and a fold that depends on ``doc_id`` alone; a null one is for training."""
+    fold = F.least(F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10, F.lit(LEARNT)), F.lit(LEARNT)).cast("int")
     return docs.select("doc_id", whole_text().alias("text"), fold.alias("fold"))
 
 
-def training_counts(training: DataFrame) -> DataFrame:
-    """How often each word and each pair occurs: ``n`` times in all training texts, ``back`` times in those held back."""
-    def count(held: list[np.ndarray], back: list[bool]) -> Iterator[pa.RecordBatch]:
-        late = np.repeat(back, [len(h) for h in held])
-        for pair in (False, True):
-            keys = np.concatenate([pairs_of(h) for h in held] if pair else held)
-            order = np.argsort(keys)
-            keys = keys[order]
-            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(first), pair)), pa.array(keys[first].view(np.int64)),
-                 pa.array(np.diff(np.append(first, len(keys)))), pa.array(np.add.reduceat(late[order].astype(np.int64), first))],
-                ["pair", "key", "n", "back"])
+def in_blocks_of_tokens(texts: DataFrame) -> DataFrame:
+    """Texts of one fold together: their different words, sorted, and the place of each token among these."""
+    def block(fold: int, ids: list, held: list[np.ndarray]) -> pa.RecordBatch:
+        words, at = np.unique(np.concatenate(held), return_inverse=True)
+        row = [uuid.uuid4().int >> 65, fold, len(at), ids, [len(h) for h in held], packed_keys(words), packed(at)]
+        types = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(row, types)], names(BLOCK))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, back, size = [], [], 0
+        waiting = {fold: ([], []) for fold in (HELD_OUT, HELD_BACK, LEARNT)}
+        size = dict.fromkeys(waiting, 0)
         for batch in rows_in(batches):
-            held += map(tokens_of, batch.column(0).to_pylist())
-            back += [fold == HELD_BACK for fold in batch.column(1).to_pylist()]
-            size += sum(map(len, held[len(held) - batch.num_rows:]))
-            if size > TOKENS_AT_ONCE:
-                yield from count(held, back)
-                held, back, size = [], [], 0
-        if held:
-            yield from count(held, back)
-
-    return (training.select("text", "fold").mapInArrow(run, "pair boolean, key long, n long, back long")
-            .groupBy("pair", "key").agg(F.sum("n").alias("n"), F.sum("back").alias("back")))
-
-
-def frequent(counts: DataFrame) -> Frequent:
-    """As many of the greatest counts as a task may hold."""
-    size = F.floor(F.log2("n")).cast("int")
-    levels = {r["level"]: (r["keys"], r["total"]) for r in counts.groupBy(size.alias("level")).agg(
-        F.count("*").alias("keys"), F.sum("n").alias("total")).collect()}
-    level, held = max(levels, default=0) + 1, 0
-    while level > 0 and held + levels.get(level - 1, (0, 0))[0] <= FREQUENT:
-        level -= 1
-        held += levels.get(level, (0, 0))[0]
-    table = counts.where(F.col("n") >= 1 << level).select("key", "n").toPandas()
-    keys, n = table["key"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64)
-    absent = -1 if level else 0
-    keys, n = np.append(keys, np.uint64(2**64 - 1)), np.append(n, absent)      # so that the table is never empty
-    order = np.argsort(keys, kind="stable")
-    return Frequent(keys[order], n[order], absent, sum(k for k, _ in levels.values()), sum(t for _, t in levels.values()))
-
-
-def size_of(n: Column) -> Column:
-    """Binary digits of a count, none for 0."""
-    return F.when(n > 0, F.length(F.bin(n))).otherwise(0)
-
-
-COUNTED = "doc_id long, pair long, word long, before long, n_pair long, n_word long, n_before long"
-
-
-def counted_rows(ids: list, found: list[tuple[np.ndarray, ...]]) -> list[pa.Array]:
-    """Columns of ``COUNTED`` for tokens whose keys and counts are given text by text."""
-    pair, word, before, *n = (np.concatenate(c) for c in zip(*found))
-    owner = pa.array(np.repeat(np.arange(len(ids)), [len(f[0]) for f in found]))
-    # words that need not be looked up are left out
-    return [pa.array(ids, pa.int64()).take(owner), pa.array(pair.view(np.int64)),
-            pa.array(word.view(np.int64), mask=n[1] >= 0), pa.array(before.view(np.int64), mask=n[2] >= 0), *map(pa.array, n)]
-
-
-def completed(rows: DataFrame, words: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``rows`` of ``COUNTED`` with every negative count looked up in the tables."""
-    def joined(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-        n = F.col(f"n_{key}")
-        # the pair stands for a word that is known already, which spreads the rows of common ones
-        return (rows.withColumn(key, F.coalesce(key, "pair")).join(table.select(F.col("key").alias(key), F.col("n").alias("_n")), key, "left")
-                .withColumn(f"n_{key}", F.when(n >= 0, n).otherwise(F.coalesce("_n", F.lit(0)))).drop("_n"))
-
-    rare = F.least("n_word", "n_before") < 0
-    both = rows.where(~rare).unionByName(joined(joined(rows.where(rare), words, "word"), words, "before"))
-    return joined(both, pairs, "pair")
-
-
-def learn_mix(held_back: DataFrame, counts: DataFrame, distinct: int, rounds: int = 50) -> np.ndarray:
-    """Weights of the three estimates after a word, by the size of its count."""
-    tokens = counts.where("not pair").agg(F.sum(F.col("n") - F.col("back"))).first()[0] or 1
-    early = counts.where("back > 0").select("pair", "key", (F.col("n") - F.col("back")).alias("n")).where("n > 0")
-    words, pairs = early.where("not pair"), early.where("pair")
-    known = frequent(words), frequent(pairs)
-    shared = held_back.sparkSession.sparkContext.broadcast(known)
-
+            for doc, text, fold in zip(*(c.to_pylist() for c in batch.columns)):
+                ids, held = waiting[fold]
+                ids.append(doc)
+                held.append(tokens_of(text))
+                size[fold] += len(held[-1])
+                if size[fold] > TOKENS_AT_ONCE:
+                    yield block(fold, ids, held)
+                    waiting[fold], size[fold] = ([], []), 0
+        for fold, (ids, held) in waiting.items():
+            if ids:
+                yield block(fold, ids, held)
+
+    return texts.select("doc_id", "text", "fold").mapInArrow(run, BLOCK)
+
+
+def asked(blocks: DataFrame, ranges: int) -> DataFrame:
+    """The different words and pairs of each block with how often they occur there, one row for each range of keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_words, of_pairs = shared.value
-        for batch in rows_in(batches):
-            found = []
-            for text in batch.column(1).to_pylist():
-                word = tokens_of(text)
-                pair, n = pairs_of(word), of_words.of(word)
-                found.append((pair, word, np.roll(word, 1), of_pairs.of(pair), n, np.roll(n, 1)))
-            if found:
-                yield pa.RecordBatch.from_arrays(counted_rows(batch.column(0).to_pylist(), found), names)
-
-    names = [c.split()[0] for c in COUNTED.split(", ")]
-    rows = stored(held_back.select("doc_id", "text").mapInArrow(run, COUNTED))
-    whole = F.least("n_pair", "n_word", "n_before") >= 0
-    rows = rows.where(whole).unionByName(completed(rows.where(~whole), words, pairs))
-    after, alone = F.col("n_pair") / F.greatest("n_before", F.lit(1)), F.col("n_word") / tokens
-    cells = rows.select(size_of(F.col("n_before")).alias("size"), after.alias("after"), alone.alias("alone")).groupBy(
-        "size", *(F.coalesce(F.round(F.log2(c) * STEPS), F.lit(1)).cast("int").alias(f"_{c}") for c in ("after", "alone"))
-    ).agg(F.avg("after"), F.avg("alone"), F.count("*")).toPandas().to_numpy(float)
+        for batch in batches:
+            for block, fold, words, at in zip(*(c.to_pylist() for c in batch.columns)):
+                tokens = unpacked_keys(words)[unpacked(at)]
+                for pair in (0, 1):
+                    keys, n = np.unique(pairs_of(tokens) if pair else tokens, return_counts=True)
+                    part = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+                    first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+                    slices = list(zip(first.tolist(), [*first[1:].tolist(), len(keys)]))
+                    same = [pa.array(np.full(len(first), c, t)) for c, t in ((pair, np.int32), (block, np.int64), (fold, np.int32))]
+                    yield pa.RecordBatch.from_arrays(
+                        [same[0], pa.array(part[first].astype(np.int32)), *same[1:],
+                         pa.array([packed_keys(keys[a:b]) for a, b in slices], pa.binary()),
+                         pa.array([packed(n[a:b]) for a, b in slices], pa.binary())], names(ASKED))
+
+    return blocks.select("block", "fold", "words", "at").mapInArrow(run, ASKED)
+
+
+def answered(questions: DataFrame) -> DataFrame:
+    """For every row asked, how often its keys occur in all training texts.
+
+    ``early``, for texts that are held back: how often in those that are not;
+    ``distinct``: different keys in the training texts, in one row of each range.
+    """
+    def each(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        keys = [unpacked_keys(k) for k in rows["keys"].to_pylist()]
+        ends = np.cumsum([len(k) for k in keys])
+        n, fold = np.concatenate([unpacked(k) for k in rows["n"].to_pylist()]), rows["fold"].to_numpy()
+        found, at = np.unique(np.concatenate(keys), return_inverse=True)
+        own = np.repeat(fold, np.diff(ends, prepend=0))
+        early, late = (np.bincount(at, n * (own == f), len(found)).astype(np.int64) for f in (LEARNT, HELD_BACK))
+        total, at = early + late, np.split(at, ends[:-1])
+        distinct = [np.count_nonzero(total), *[None] * (len(at) - 1)]
+        yield pa.RecordBatch.from_arrays(
+            [*(rows[c].combine_chunks() for c in ("pair", "part", "block")), pa.array([packed(total[a]) for a in at], pa.binary()),
+             pa.array([packed(early[a]) if f == HELD_BACK else None for a, f in zip(at, fold)], pa.binary()),
+             pa.array(distinct, pa.int64())], names(ANSWERED))
+
+    return grouped(questions, ["pair", "part"], each, ANSWERED)
+
+
+def token_counts(rows: pa.Table) -> tuple[dict, np.ndarray, np.ndarray, np.ndarray]:
+    """A block and the counts of each token's word, of the word before it and of both together."""
+    block = rows.filter(pc.is_valid(rows["at"])).to_pylist()[0]
+    answers = rows.filter(pc.is_valid(rows["part"])).sort_by([("pair", "ascending"), ("part", "ascending")])
+    found = np.concatenate([unpacked(n) for n in answers["n"].to_pylist()]).astype(np.int64)
+    words, at = unpacked_keys(block["words"]), unpacked(block["at"])
+    n = found[at]
+    return block, n, np.roll(n, 1), found[len(words) + np.unique(pairs_of(words[at]), return_inverse=True)[1]]
+
+
+def learn_mix(held_back: DataFrame, answers: DataFrame, tokens: int, distinct: int, rounds: int = 50) -> np.ndarray:
+    """Weights of the three estimates after a word, by the size of its count.
+
+    ``answers`` and ``tokens`` count the texts that are not held back.
+    """
+    def each(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        _, n, before, follow = token_counts(rows)
+        likely = follow / np.maximum(before, 1), n / tokens
+        cell = np.frexp(before)[1].astype(np.int64)
+        for c in likely:
+            cell = cell << 10 | np.where(c > 0, np.rint(np.log2(np.where(c > 0, c, 1)) * STEPS), 1).astype(np.int64) + 512
+        cells, at, size = np.unique(cell, return_inverse=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (cells, *(np.bincount(at, c) for c in likely), size)],
+                                         ["cell", "after", "alone", "n"])
+
+    cells = grouped(held_back.unionByName(answers, True), ["block"], each, "cell long, after double, alone double, n long")
+    cells = cells.groupBy("cell").agg(F.sum("after"), F.sum("alone"), F.sum("n")).orderBy("cell").toPandas().to_numpy(float)
     mix = np.full((SIZES, 3), 1 / 3)
     for size in range(SIZES):
-        own = cells[cells[:, 0] == size]
-        likely = np.column_stack([own[:, 3:5], np.full(len(own), 1 / (distinct + 1))])
+        own = cells[cells[:, 0] // (1 << 20) == size]
+        likely = np.column_stack([own[:, 1:3] / own[:, 3:], np.full(len(own), 1 / (distinct + 1))])
         weights = np.full(3, 1 / 3)
         for _ in range(rounds if len(own) else 0):
             part = likely * weights
             # one more of each, so that no estimate is ever ruled out
-            weights = (part / part.sum(axis=1, keepdims=True) * own[:, 5:]).sum(axis=0) + 1
+            weights = (part / part.sum(axis=1, keepdims=True) * own[:, 3:]).sum(axis=0) + 1
             weights /= weights.sum()
         mix[size] = weights
     mix[0, 0] = 0           # nothing is known to follow a new word
@@ -188,54 +201,32 @@ def scores(docs: DataFrame) -> DataFrame:
     scores; no documents give no rows; other columns are ignored.  ``doc_id`` must be
     unique.
     """
-    texts = folded(docs)
-    counts = stored(training_counts(texts.where(F.col("fold") != HELD_OUT)))
-    words, pairs = counts.where("not pair"), counts.where("pair")
-    known = frequent(words), frequent(pairs)
-    tokens, distinct = known[0].total, known[0].distinct
-    mix = learn_mix(texts.where(F.col("fold") == HELD_BACK), counts, distinct)
-    shared = docs.sparkSession.sparkContext.broadcast((*known, mix))
+    blocks = stored(in_blocks_of_tokens(folded(docs)))
+    sizes = dict(blocks.groupBy("fold").agg(F.sum("size")).collect())
+    ranges = max(2 * shuffle_partitions(docs.sparkSession), sum(sizes.values()) // FREQUENT + 1)
+    answers = stored(answered(asked(blocks, ranges)))
+    tokens, early = sizes.get(HELD_BACK, 0) + sizes.get(LEARNT, 0), sizes.get(LEARNT, 0)
+    distinct = answers.where("pair = 0").agg(F.sum("distinct")).first()[0] or 0
+    answers = answers.drop("distinct")
+    mix = learn_mix(blocks.where(F.col("fold") == HELD_BACK),
+                    answers.where("early is not null").select("pair", "part", "block", F.col("early").alias("n")),
+                    early or 1, distinct)
     equal, total = 1 / (distinct + 1), tokens + PRIOR * (distinct + 1)
-    schema = f"{COUNTED}, fold int, tokens long, known long, base double, score double"
-    names = [c.split()[0] for c in schema.split(", ")]
-    types = [pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_words, of_pairs, mix = shared.value
-        for batch in rows_in(batches):
-            ids, rows, found = batch.column(0).to_pylist(), [], []
-            for text, fold in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                word = tokens_of(text)
-                pair, n = pairs_of(word), of_words.of(word)
-                before, follow = np.roll(n, 1), of_pairs.of(pair)
-                weigh = mix[np.frexp(np.maximum(before, 0))[1]]
-                likely = weigh[:, 0] * follow / np.maximum(before, 1) + weigh[:, 1] * n / max(tokens, 1) + weigh[:, 2] * equal
-                whole = (n >= 0) & (before >= 0) & (follow >= 0)
-                rows.append((fold, len(word), np.count_nonzero(n > 0), np.log10((n[n >= 0] + PRIOR) / total).sum(),
-                             np.log10(likely[whole]).sum()))
-                found.append(tuple(c[~whole] for c in (pair, word, np.roll(word, 1), follow, n, before)))
-            if not rows:
-                continue
-            # one row for each text, and one for each token with a count that is still to be looked up
-            none = [pa.nulls(len(rows), pa.int64())] * 6
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), *none, *(pa.array(c, t) for c, t in zip(zip(*rows), types))], names)
-            left = counted_rows(ids, found)
-            if len(left[0]):
-                yield pa.RecordBatch.from_arrays([*left, *(pa.nulls(len(left[0]), t) for t in types)], names)
-
-    found = stored(texts.mapInArrow(run, schema))
-    # the base score still lacks the words that were not held
-    rare = found.where("n_word < 0").select("doc_id", F.col("word").alias("key")).join(words, "key", "left")
-    n = F.coalesce("n", F.lit(0))
-    rare = rare.select("doc_id", (n > 0).cast("long").alias("known"), F.log10((n + PRIOR) / total).alias("base"))
-    weigh = F.element_at(F.array(*[F.array(*map(F.lit, row)) for row in mix.tolist()]), size_of(F.col("n_before")) + 1)
-    likely = (weigh[0] * F.col("n_pair") / F.greatest("n_before", F.lit(1)) + weigh[1] * F.col("n_word") / max(tokens, 1)
-              + weigh[2] * equal)
-    open_rows = found.where("pair is not null").select(*[c.split()[0] for c in COUNTED.split(", ")])
-    late = completed(open_rows, words, pairs).select("doc_id", F.log10(likely).alias("score"))
-    whole = found.where("pair is null").select("doc_id", "fold", "tokens", "known", "base", "score")
-    return whole.unionByName(rare, True).unionByName(late, True).groupBy("doc_id").agg(
+    schema = "doc_id long, fold int, tokens long, known long, base double, score double"
+
+    def each(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        block, n, before, follow = token_counts(rows)
+        after, alone, none = mix.T[:, np.frexp(before)[1]]
+        likely = after * follow / np.maximum(before, 1) + alone * n / max(tokens, 1) + none * equal
+        first = np.cumsum([0, *block["lengths"][:-1]])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(block["ids"], pa.int64()), pa.array(np.full(len(first), block["fold"], np.int32)),
+             pa.array(block["lengths"], pa.int64()),
+             *(pa.array(np.add.reduceat(c, first)) for c in ((n > 0).astype(np.int64), np.log10((n + PRIOR) / total), np.log10(likely)))],
+            names(schema))
+
+    found = grouped(blocks.unionByName(answers.drop("early"), True), ["block"], each, schema)
+    return found.groupBy("doc_id").agg(
         (F.max("fold") == HELD_OUT).alias("held_out"), F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
 

@@ -277,6 +277,17 @@ def test_language_model_counts_every_pair(spark, monkeypatch, held):
         assert math.isclose(got[i], want, rel_tol=1e-9)
 
 
+def test_language_model_stores_little(spark, monkeypatch):
+    """Almost every pair occurs once; what is stored takes far less than a key for each."""
+    frames, store = [], language_model.stored
+    monkeypatch.setattr(language_model, "stored", lambda rows: frames.append(store(rows)) or frames[-1])
+    rng = random.Random(5)
+    texts = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(2500))) for i in range(40)]
+    language_model.scores(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1))
+    files = [f.removeprefix("file:").replace("///", "/") for frame in frames for f in frame.inputFiles()]
+    assert 0 < sum(map(os.path.getsize, files)) < 5 * 40 * 2500
+
+
 def test_token_counts():
     folder = os.environ["TOKENIZER_DIR"]
     vocabulary = token_counts.read_vocabulary(os.path.join(folder, "piece_bpe_32k.model"))
