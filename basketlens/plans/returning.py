@@ -141,5 +141,5 @@ compared AS (
     FROM used u
 )
 SELECT delivery_bucket, count(*) AS persons, count(peers) AS matched_persons,
-       100 * avg(returned) FILTER (WHERE peers IS NOT NULL) AS return_pct, 100 * avg(peers) AS expected_pct
+       100 * avg(returned) FILTER (WHERE peers IS NOT NULL) AS return_pct, 100 * fsum(peers) / count(peers) AS expected_pct
 FROM compared GROUP BY delivery_bucket"""
